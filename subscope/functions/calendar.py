@@ -20,7 +20,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
+def one_month() -> Column:
+    return F.expr("INTERVAL 1 MONTH")
 
 
 def _col(c) -> Column:
@@ -35,14 +36,14 @@ def month_start(c) -> Column:
 def month_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
     """One row per month start from ``first`` to ``last`` inclusive (column ``month``)."""
     return spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last), ONE_MONTH)).alias("month"))
+        F.explode(F.sequence(F.lit(first), F.lit(last), one_month())).alias("month"))
 
 
 def touched_months(start, end, first: date, last: date) -> Column:
     """Month starts in ``[first, last]`` that overlap ``[start, end)``; empty when none."""
     lo = F.greatest(month_start(start), F.lit(first))
     hi = F.least(month_start(F.date_sub(_col(end), 1)), F.lit(last))
-    return F.when(lo <= hi, F.sequence(lo, hi, ONE_MONTH)).otherwise(
+    return F.when(lo <= hi, F.sequence(lo, hi, one_month())).otherwise(
         F.array().cast("array<date>"))
 
 
@@ -55,7 +56,7 @@ def stepped_months(start, end) -> Column:
     day of ``end - 1``.  Requires ``end > start``.
     """
     start, last_day_in = _col(start), F.date_sub(_col(end), 1)
-    months = F.sequence(month_start(start), month_start(last_day_in), ONE_MONTH)
+    months = F.sequence(month_start(start), month_start(last_day_in), one_month())
     stepped_through = F.slice(months, 2, F.greatest(F.size(months) - 1, F.lit(0)))
     shortest = F.array_min(F.transform(stepped_through, lambda m: F.dayofmonth(F.last_day(m))))
     stepped_day = F.least(F.dayofmonth(start), shortest)

@@ -21,7 +21,6 @@ from subscope.functions.exact import percent_rounded
 from subscope.functions.frames import side_by_side
 from subscope.functions.parsing import (code_flag, guarded_code, guarded_signed_int,
                                         guarded_yyyymmdd, strict_int, strict_yyyymmdd)
-from subscope.sources.tables import BILLING_COLUMNS
 
 CANONICAL_LABEL_FILE = "train_v2.csv"
 AGE_RANGE = (1, 100)
@@ -29,7 +28,9 @@ EXPIRY_RANGE = (date(2015, 1, 1), date(2018, 12, 31))
 VALID_GENDERS = ("male", "female")
 
 CUSTOMER_COLUMNS = ["msno", "city", "bd_clean", "gender", "registered_via", "registration_date", "is_churn"]
-TYPED_BILLING_COLUMNS = list(BILLING_COLUMNS)
+TYPED_BILLING_COLUMNS = ["msno", "payment_method_id", "payment_plan_days", "plan_list_price",
+                         "actual_amount_paid", "is_auto_renew", "is_cancel", "transaction_date",
+                         "membership_expire_date"]
 CLEAN_BILLING_COLUMNS = TYPED_BILLING_COLUMNS + ["expire_date_valid", "plan_days_valid"]
 
 

@@ -125,13 +125,15 @@ def revenue_at_risk(scores: DataFrame, active: DataFrame) -> DataFrame:
                       "active_customers", "mrr_in_band", "expected_monthly_revenue_at_risk")
 
 
-RANK_ORDER = [F.col("risk_score").desc(), F.col("churn_prob").desc(), F.col("msno").asc()]
+def rank_order() -> list:
+    """Ranked-list order: score, then probability, both descending, then ``msno``."""
+    return [F.col("risk_score").desc(), F.col("churn_prob").desc(), F.col("msno").asc()]
 
 
 def top_risk_customers(scores: DataFrame, features: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` highest-risk customers with their key behaviour fields."""
     joined = scores.join(features, "msno")
-    return joined.orderBy(*RANK_ORDER).limit(k).select(
+    return joined.orderBy(*rank_order()).limit(k).select(
         "msno", "risk_score", "churn_prob", "city", "gender", "days_to_expiry", "tenure_days",
         "auto_renew_share", "total_paid")
 
@@ -149,7 +151,7 @@ def high_risk_page(scores: DataFrame, features: DataFrame, min_score: int = 80,
     _check_range("limit", limit, *PAGE_BOUNDS["limit"])
     _check_range("offset", offset, 0, None)
     joined = scores.where(F.col("risk_score") >= min_score).join(features, "msno")
-    page = joined.orderBy(*RANK_ORDER)
+    page = joined.orderBy(*rank_order())
     if offset:
         page = page.offset(offset)
     return page.limit(limit).select(
