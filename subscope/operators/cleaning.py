@@ -94,8 +94,12 @@ def dedupe_transactions(raw_transactions: DataFrame) -> DataFrame:
     return type_transactions(raw_transactions).distinct()
 
 
-def flag_transactions(typed: DataFrame, expiry_range: tuple[date, date] = EXPIRY_RANGE) -> DataFrame:
-    """Add validity flags to typed billing rows and null expiries outside the range."""
+def flag_transactions(typed: DataFrame, expiry_range: tuple[date, date] = EXPIRY_RANGE,
+                      carry: tuple = ()) -> DataFrame:
+    """Add validity flags to typed billing rows and null expiries outside the range.
+
+    ``carry`` names extra input columns to keep after the clean columns.
+    """
     lo, hi = expiry_range
     expiry = F.col("membership_expire_date")
     valid = expiry.between(F.lit(lo), F.lit(hi))
@@ -104,7 +108,8 @@ def flag_transactions(typed: DataFrame, expiry_range: tuple[date, date] = EXPIRY
         F.when(valid, expiry).alias("membership_expire_date"),
         valid.alias("expire_date_valid"),
         (F.col("payment_plan_days") > 0).alias("plan_days_valid"),
-    ).select(*CLEAN_BILLING_COLUMNS)
+        *carry,
+    ).select(*CLEAN_BILLING_COLUMNS, *carry)
 
 
 def clean_transactions(raw_transactions: DataFrame,
