@@ -59,9 +59,9 @@ def exact_medians(long_df: DataFrame, group_col: str, value_col: str,
                   accuracy: int = 10000) -> DataFrame:
     """Exact median of ``value_col`` per ``group_col`` without gathering a group in one task.
 
-    An approximate quantile sketch brackets the middle rank; values below the
-    bracket are only counted, and values inside it are collapsed to distinct
-    values with counts before they are ranked.  The bracket holds about
+    An approximate quantile sketch brackets the middle rank.  One aggregation
+    then counts the values below and above the bracket and collapses the values
+    inside it to distinct values with counts, which are ranked.  The bracket holds about
     ``6 / accuracy`` of the rows plus repeats of its end values, so the ranked
     part stays small however large the group is.  The median of an even count
     is the mean of the two middle values; a group with no values gives NULL.
@@ -74,13 +74,16 @@ def exact_medians(long_df: DataFrame, group_col: str, value_col: str,
         F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"))
     stats = stats.select(group_col, "_m", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
     tagged = vals.join(F.broadcast(stats), group_col)
-    below = tagged.groupBy(group_col).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    middle = (tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-              .groupBy(group_col, "_v").agg(F.count("*").alias("_n")))
-    w = Window.partitionBy(group_col).orderBy("_v")
-    ranked = (middle.join(below, group_col).join(F.broadcast(stats.select(group_col, "_m")), group_col)
+    side = F.when(F.col("_v") < F.col("_lo"), -1).when(F.col("_v") > F.col("_hi"), 1).otherwise(0)
+    counted = (tagged.groupBy(group_col, "_m", side.alias("_side"),
+                              F.when(side == 0, F.col("_v")).alias("_mv"))
+               .agg(F.count("*").alias("_n")))
+    below = F.sum(F.when(F.col("_side") == -1, F.col("_n"))).over(Window.partitionBy(group_col))
+    w = Window.partitionBy(group_col).orderBy("_mv")
+    ranked = (counted.withColumn("_below", F.coalesce(below, F.lit(0)))
+              .where(F.col("_side") == 0)
               .withColumn("_upto", F.col("_below") + F.sum("_n").over(w)))
-    ranked = ranked.withColumn("_from", F.col("_upto") - F.col("_n") + 1)
+    ranked = ranked.withColumn("_from", F.col("_upto") - F.col("_n") + 1).withColumn("_v", F.col("_mv"))
     k1 = F.floor((F.col("_m") + 1) / 2)
     k2 = F.floor(F.col("_m") / 2) + 1
     picks = ranked.groupBy(group_col).agg(

@@ -112,11 +112,14 @@ def cohort_retention(activity: DataFrame) -> DataFrame:
     """Retention triangle: offset counts as a percentage (1 dp) of the cohort's offset-0 count.
 
     Cohorts without an offset-0 row are dropped; percentages may exceed 100.
+    The size comes from a window over each cohort's (at most ``max_offset + 1``)
+    rows, so the activity table is read once.
     """
-    sizes = activity.where(F.col("month_offset") == 0).select(
-        "cohort_month", F.col("active_customers").alias("cohort_size"))
-    return activity.join(sizes, "cohort_month").select(
-        "cohort_month", "month_offset", "active_customers", F.col("cohort_size").cast("long"),
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    sized = activity.withColumn("cohort_size", size.cast("long")).where(F.col("cohort_size").isNotNull())
+    return sized.select(
+        "cohort_month", "month_offset", "active_customers", "cohort_size",
         percent_rounded("active_customers", "cohort_size", 1).alias("retention_pct"))
 
 

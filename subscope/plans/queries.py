@@ -96,6 +96,18 @@ class Workload:
     def rows_of(self, name: str) -> DataFrame:
         return model.split_rows(self.frame, self.split, name)
 
+    @cached_property
+    def stored_frame(self) -> DataFrame:
+        return model.training_frame(self.stored_features)
+
+    @cached_property
+    def stored_split(self) -> DataFrame:
+        return model.stratified_split(self.stored_frame)
+
+    def stored_rows_of(self, name: str) -> DataFrame:
+        """Rows of one split, read from the written feature table (for multi-pass statistics)."""
+        return model.split_rows(self.stored_frame, self.stored_split, name)
+
     @cached_property
     def test_scores(self) -> DataFrame:
         """Test-split rows with the stand-in probability and score."""
@@ -111,8 +123,7 @@ class Workload:
 
     @cached_property
     def fitted(self) -> model.ChurnModel:
-        frame = model.training_frame(self.stored_features)
-        return model.fit_churn_model(frame, model.stratified_split(frame))
+        return model.fit_churn_model(self.stored_frame, self.stored_split)
 
 
 # Profiling of the raw exports.
@@ -328,24 +339,23 @@ def stratified_split(spark, data_dir):
 
 
 def impute_median(spark, data_dir):
-    return model.impute_median(Workload(spark, data_dir).rows_of("fit"))
+    return model.impute_median(Workload(spark, data_dir).stored_rows_of("fit"))
 
 
 def encode_categories(spark, data_dir):
-    return model.encode_categories(Workload(spark, data_dir).rows_of("fit"))
+    return model.encode_categories(Workload(spark, data_dir).stored_rows_of("fit"))
 
 
 def class_weights(spark, data_dir):
-    return model.class_weights(Workload(spark, data_dir).rows_of("fit"))
+    return model.class_weights(Workload(spark, data_dir).stored_rows_of("fit"))
 
 
 def approx_feature_medians(spark, data_dir):
-    return approx.approx_feature_medians(Workload(spark, data_dir).rows_of("fit"))
+    return approx.approx_feature_medians(Workload(spark, data_dir).stored_rows_of("fit"))
 
 
 def _stored_split(w: Workload):
-    frame = model.training_frame(w.stored_features)
-    return frame, model.stratified_split(frame)
+    return w.stored_frame, w.stored_split
 
 
 def train_forest(spark, data_dir):
