@@ -69,6 +69,17 @@ def _power(base: np.uint64, count: int) -> np.ndarray:
     return have[:count]
 
 
+def hash_spans(data: np.ndarray, codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end, wherever they stand.
+
+    It is a polynomial in the bytes' codes, taken from running sums, so its cost
+    does not depend on lengths.
+    """
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(codes[data] * _power(_RADIX, len(data)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _power(_INVERSE, len(data) + 1)[start])
+
+
 class Words(NamedTuple):
     """Words of a batch: first byte, end byte, text number, 64-bit hash; and each text's first word."""
 
@@ -80,11 +91,7 @@ class Words(NamedTuple):
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, codes: np.ndarray) -> Words:
-    """Maximal runs of ``word_bytes`` (a table of 256 booleans) within each text.
-
-    The hash of a word is a polynomial in its bytes' codes, taken from running
-    sums, so its cost does not depend on word lengths.
-    """
+    """Maximal runs of ``word_bytes`` (a table of 256 booleans) within each text."""
     n = len(data)
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = word_bytes[data]
@@ -95,9 +102,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, co
     begins[edges] = inside[edges + 1]
     ends[edges - 1] = inside[edges]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(codes[data] * _power(_RADIX, n), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _power(_INVERSE, n + 1)[start])
+    hashes = hash_spans(data, codes, start, end)
     first = np.searchsorted(start, offsets)
     return Words(start, end, np.repeat(np.arange(len(offsets) - 1), np.diff(first)), hashes, first)
 
