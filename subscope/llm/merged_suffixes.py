@@ -3,9 +3,10 @@
 Every shard sorts its own suffixes once.  To merge shards, only the interleave is
 computed: which shard each row of the common order comes from.  It starts with
 the shards one after the other and is refined by distributing its rows by the
-symbols before them, which makes it right for two more symbols per round.  Rows
-that are separated in a round differ within that many symbols, so the rounds
-also give the common prefixes, and with them the intervals of repeated strings.
+eight symbols before them, which makes it right for eight more symbols per
+round.  Rows that are separated in a round differ within that many symbols, so
+the rounds also give the common prefixes, and with them the intervals of
+repeated strings.
 """
 
 from __future__ import annotations
@@ -14,27 +15,37 @@ import numpy as np
 
 #: Symbols that a shard's transform covers; bounds the memory for its sorting.
 _SHARD = 1 << 20
+_STEP = 8
 
 
-def _sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes in order of their first ``depth`` symbols or more."""
-    n = len(text)
-    padded = np.zeros(n + 8, np.uint64)
-    padded[:n] = text
-    key = np.zeros(n, np.uint64)
-    for i in range(8):
-        key = key << np.uint64(8) | padded[i:n + i]
-    length = 8
-    while True:
-        order = np.argsort(key, kind="stable")
-        if length >= depth:
-            return order
-        ordered = key[order]
-        rank = np.empty(n + length, np.uint64)
-        rank[n:] = 0
-        rank[order] = np.r_[1, 1 + np.cumsum(ordered[1:] != ordered[:-1])]
-        key = rank[:n] << np.uint64(32) | rank[length:]
-        length *= 2
+def _order(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stable order of ranks below 2 ** 32, and the ranks in that order.
+
+    Sorting rank and position as one number is much faster than argsort.
+    """
+    keys = ranks.astype(np.uint64) << np.uint64(32) | np.arange(len(ranks), dtype=np.uint64)
+    keys.sort()
+    return (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), (keys >> np.uint64(32)).astype(np.uint32)
+
+
+def _pair_ranks(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Dense ranks of pairs, and their order."""
+    order, _ = _order(second)
+    then, ordered = _order(first[order])
+    order = order[then]
+    other = second[order]
+    new = (ordered[1:] != ordered[:-1]) | (other[1:] != other[:-1])
+    ranks = np.empty(len(order), np.uint32)
+    ranks[order] = np.r_[0, np.cumsum(new)]
+    return ranks, order
+
+
+def _grams(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The four symbols from each position on, and the four after those; the text is a ring."""
+    ring, four = np.r_[text, np.resize(text, _STEP)].astype(np.uint32), np.uint32(0)
+    for i in range(4):
+        four = four << np.uint32(8) | ring[i:len(text) + 4 + i]
+    return four[:len(text)], four[4:]
 
 
 def repeated_groups(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,34 +54,48 @@ def repeated_groups(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np
     ``text`` is strings of symbols from 1 to 255, each followed by a zero;
     ``ends`` are the positions after the zeros.  Returns the positions in sorted
     order and where in that order each group of equal prefixes begins.
-    ``length`` is even.
+    ``length`` is from 9 to 64, and 0 to 4 more than a multiple of 8.
     """
     bounds = [0]
     while bounds[-1] < len(text):
-        last = int(np.searchsorted(ends, bounds[-1] + _SHARD, side="right")) - 1
+        last = np.searchsorted(ends, bounds[-1] + _SHARD, side="right") - 1
         bounds.append(int(max(ends[max(last, 0)], ends[np.searchsorted(ends, bounds[-1], side="right")])))
+    shards = list(zip(bounds[:-1], bounds[1:]))
+    high, low = (np.concatenate(x) for x in zip(*(_grams(text[a:b]) for a, b in shards)))
+    eight, _ = _pair_ranks(high, low)
+    del low
+
     orders, before = [], []
-    for a, b in zip(bounds[:-1], bounds[1:]):
-        part = text[a:b]
-        order = _sorted_suffixes(part, length)
-        # The transform holds the two symbols before each suffix, the earlier one first.
-        before.append(part[order - 2].astype(np.uint16) << np.uint16(8) | part[order - 1])
+    for a, b in shards:
+        ranks, size = eight[a:b], _STEP
+        while size < length:
+            ranks, order = _pair_ranks(ranks, np.roll(ranks, -size))
+            size *= 2
         orders.append(order + a)
+        # The transform holds the eight symbols before each suffix, as one.
+        before.append(eight[a:b][order - _STEP] if b - a >= _STEP else eight[a:b][(order - _STEP) % (b - a)])
     symbols, positions = np.concatenate(before), np.concatenate(orders)
-    shard = np.repeat(np.arange(len(orders), dtype=np.uint16), [len(x) for x in orders])
-    if len(orders) <= 256:
-        shard = shard.astype(np.uint8)
-    interleave, begins = shard, np.zeros(len(text), bool)
-    row = np.arange(len(text))
-    for _ in range(length // 2):
+    del before, orders, eight
+    shard = np.repeat(np.arange(len(shards), dtype=np.int64), [b - a for a, b in shards])
+    row, begins = np.arange(len(text)), np.zeros(len(text), bool)
+    rest = length % _STEP
+    for turn in range(length // _STEP + bool(rest)):
+        if turn == length // _STEP:
+            # What is missing to the full length are the few symbols right before each suffix.
+            near = np.empty_like(high)
+            for a, b in shards:
+                near[a:b] = np.roll(high[a:b], rest) >> np.uint32(8 * (4 - rest))
+            symbols = near[positions]
         merged = np.empty_like(symbols)
         merged[row] = symbols
-        block = np.cumsum(begins, dtype=np.int32)
-        order = np.argsort(merged, kind="stable")
-        merged, block, interleave = merged[order], block[order], interleave[order]
+        order, merged = _order(merged)
+        # Block and shard of a row travel together.
+        both = (np.cumsum(begins) << 16 | shard)[order]
+        block, shard = both >> 16, both & 0xFFFF
         begins[1:] = (merged[1:] != merged[:-1]) | (block[1:] != block[:-1])
-        row = np.argsort(interleave, kind="stable") if len(orders) > 1 else row
+        if len(shards) > 1:
+            row = np.argsort(shard.astype(np.uint16 if len(shards) > 256 else np.uint8), kind="stable")
     begins[:1] = True
-    merged_positions = np.empty_like(positions)
-    merged_positions[row] = positions
-    return merged_positions, np.flatnonzero(begins)
+    found = np.empty_like(positions)
+    found[row] = positions
+    return found, np.flatnonzero(begins)

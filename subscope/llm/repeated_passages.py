@@ -33,7 +33,7 @@ _ANCHOR_BYTES = 16
 _CODES = byte_codes(fold_case=False)
 _RADIX = 0x9E3779B97F4A7C15
 #: Groups of documents, and buckets of strings, per shuffle partition.
-_PER_PARTITION = 4
+_PER_PARTITION = 2
 _LAST_ID = np.iinfo(np.int64).max
 _CHUNK = 1 << 18
 
