@@ -149,6 +149,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .where("leader < last").drop("last")
     shared = persist_table(members.join(leaders, "key"), f"{folder}/shared")
     bits = classes.select("doc_id", "bits")
+    # Only documents that share a bucket are read again.
+    docs = persist_table(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
+                         f"{folder}/candidates")
 
     first = shared.where("doc_id > leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     first = (first.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
@@ -156,7 +159,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = persist_table(_confirmed(docs, persist_table(first, f"{folder}/first")), f"{folder}/links")
     found = connected_components(links, f"{folder}/components")
 
-    more = persist_table(_links_across(docs, shared, found, bits), f"{folder}/more_links")
+    more = persist_table(_links_across(docs, shared, found, bits, folder), f"{folder}/more_links")
     if not more.isEmpty():
         found = connected_components(links.unionByName(more), f"{folder}/all_components")
 
@@ -177,17 +180,17 @@ def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _members_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    chosen = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.mapInArrow(_sets, "doc_id long, members binary")
+    return docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, members binary")
 
 
-def _links_across(docs: DataFrame, shared: DataFrame, found: DataFrame, bits: DataFrame) -> DataFrame:
+def _links_across(docs: DataFrame, shared: DataFrame, found: DataFrame, bits: DataFrame, folder: str) -> DataFrame:
     """Links (a, b) between documents that share a bucket but not yet a component.
 
     Only documents with a likely partner in another component of their bucket
-    take part.  A bucket of many such documents is cut into blocks, and every
-    pair of blocks is one small task, so no task holds a whole large bucket and
-    no pair becomes a row unless it joins two components.
+    take part.  Buckets that have such documents in common form a neighbourhood.
+    A large neighbourhood is cut into blocks, and every pair of blocks is one
+    small task, so no task holds all of it and no pair becomes a row unless it
+    joins two components.
     """
     split = (shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
@@ -198,14 +201,20 @@ def _links_across(docs: DataFrame, shared: DataFrame, found: DataFrame, bits: Da
                          F.col("bits").alias("bits_2"))
     split = split.join(other, (F.col("key") == F.col("key_2")) & (F.col("component") != F.col("component_2"))
                        & _likely("bits", "bits_2"), "left_semi")
-    blocks = split.groupBy("key").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+    split = persist_table(split.select("key", "doc_id", "component"), f"{folder}/open")
+
+    hubs = split.groupBy("key").agg(F.min("doc_id").alias("a"))
+    near = split.join(hubs, "key").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    near = connected_components(near, f"{folder}/neighbourhoods").toDF("doc_id", "hood")
+    members = persist_table(split.select("doc_id", "component").distinct().join(near, "doc_id"), f"{folder}/members")
+    blocks = members.groupBy("hood").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    cells = (split.join(blocks, "key").withColumn("own", own)
+    cells = (members.join(blocks, "hood").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"),
+             .select("hood", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"),
                      "doc_id", "component"))
-    sets = _members_of(docs, split.select("doc_id").distinct())
-    return cells.join(sets, "doc_id").groupBy("key", "row", "col").applyInArrow(_join_components, "a long, b long") \
+    sets = _members_of(docs, members.select("doc_id"))
+    return cells.join(sets, "doc_id").groupBy("hood", "row", "col").applyInArrow(_join_components, "a long, b long") \
         .distinct()
 
 
