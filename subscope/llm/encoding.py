@@ -2,46 +2,79 @@
 
 from __future__ import annotations
 
+import os
+from functools import lru_cache
+
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces remembered per task; the memory is emptied when it is full.
-_REMEMBERED = 400_000
+#: Pieces that a worker process remembers.
+_REMEMBERED = 500_000
+#: Pieces encoded as one text, and texts in one call, which bounds the memory for their results.
+_PIECES, _BATCH = 200, 50
+#: Stands between such pieces: a space and a rare numeral, which is always a token series of its own.
+_MARK = "\u2460"
+
+# Spark already keeps every core busy.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 
 class Encoder:
     """Encodes texts as ``Tokenizer.encode(..., add_special_tokens=False)`` does.
 
     The supported tokenizers never form a token across a single space: a space
-    either starts the next token or is dropped.  So texts are cut before spaces
-    and every distinct piece is encoded once.  Texts with double spaces, where
-    that does not hold, are encoded whole.  Strings of special tokens inside a
-    text are ordinary text.
+    either starts the next token or is dropped.  So texts are cut before spaces,
+    and pieces seen before are looked up.  Texts with double spaces, where that
+    does not hold, are encoded whole.  Strings of special tokens inside a text
+    are ordinary text.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self._first: dict[str, bytes] = {}
-        self._rest: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
+
+        self._mark = np.array(self._ids([" " + _MARK])[0], "<u4")
 
-    def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
-        if len(known) > _REMEMBERED:
-            known.clear()
-        new = list(pieces.difference(known))
-        for piece, found in zip(new, self._direct([before + x for x in new])):
-            known[piece] = found
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        found = []
+        for at in range(0, len(texts), _BATCH):
+            found += [x.ids for x in self.tokenizer.encode_batch_fast(texts[at:at + _BATCH], add_special_tokens=False)]
+        return found
 
-    def _direct(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _after_space(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of pieces that follow a space, many at a time, which saves most of the cost of a call."""
+        marked = [x for x in pieces if _MARK in x]
+        found = {x: np.array(i, "<u4").tobytes() for x, i in zip(marked, self._ids([" " + x for x in marked]))}
+        plain = [x for x in pieces if _MARK not in x] if marked else pieces
+        groups = [plain[i:i + _PIECES] for i in range(0, len(plain), _PIECES)]
+        mark, width = self._mark, len(self._mark)
+        joined = f" {_MARK} "
+        for group, ids in zip(groups, self._ids([f" {joined.join(x)} {_MARK}" for x in groups])):
+            ids = np.array(ids, "<u4")
+            here = ids[:len(ids) - width + 1] == mark[0]
+            for i in range(1, width):
+                here &= ids[i:len(ids) - width + 1 + i] == mark[i]
+            ends, raw = np.flatnonzero(here), ids.tobytes()
+            starts = np.r_[0, ends[:-1] + width]
+            found.update(zip(group, [raw[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist())]))
+        return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text is empty."""
         texts = [x or "" for x in texts]
-        cut = [None if "  " in x else x.split(" ") for x in texts]
-        self._learn(self._first, {x[0] for x in cut if x}, "")
-        self._learn(self._rest, set().union(*(x[1:] for x in cut if x)), " ")
-        rest = self._rest.__getitem__
-        return [self._first[c[0]] + b"".join(map(rest, c[1:])) if c else self._direct([t])[0]
-                for t, c in zip(texts, cut)]
+        cut = [[x] if "  " in x else x.split(" ") for x in texts]
+        firsts = [np.array(x, "<u4").tobytes() for x in self._ids([c[0] for c in cut])]
+        rest = [list(map(self._known.get, c[1:])) for c in cut]
+        new = {p for c, r in zip(cut, rest) if None in r for p, x in zip(c[1:], r) if x is None}
+        found = self._after_space(list(new))
+        if len(self._known) + len(found) <= _REMEMBERED:
+            self._known.update(found)
+        return [first + b"".join([found[p] if x is None else x for p, x in zip(c[1:], r)] if None in r else r)
+                for first, c, r in zip(firsts, cut, rest)]
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """The worker process's encoder for a tokenizer file, with what it remembers from earlier tasks."""
+    return Encoder(path)

@@ -19,15 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subscope.llm.encoding import Encoder
+from subscope.llm.encoding import encoder
 from subscope.llm.textbytes import slices
 
 #: What a cut costs, in padding tokens: between sentences, and inside one.
 SENTENCE_CUT, WORD_CUT = 8, 64
 #: A cut inside a sentence is considered at every so many tokens.
 _WORD_STEP = 256
-#: Tokens that are packed together; bounds a task's memory.
-_STRETCH = 2_000_000
+#: Tokens that are packed together, and bytes of text encoded at a time; they bound a task's memory.
+_STRETCH, _SLICE = 1_000_000, 1 << 20
 
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
            "sequence_id long, offset long, tokens array<int>")
@@ -115,15 +115,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
     Each input partition is packed on its own, so nothing is shuffled.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
-        names = {i: t.removesuffix("</w>") for t, i in encoder.tokenizer.get_vocab().items()}
+        encode = encoder(tokenizer)
+        names = {i: t.removesuffix("</w>") for t, i in encode.tokenizer.get_vocab().items()}
         stops = np.zeros(max(max(names), end_id) + 1, bool)
         stops[[i for i, t in names.items() if t and not t.strip(".!?")]] = True
         end, made = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId() << 33
         doc_ids, encoded, size = [], [], 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE):
             doc_ids += batch.column("doc_id").to_pylist()
-            new = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
+            new = [x + end for x in encode.encode(batch.column("text").to_pylist())]
             encoded, size = encoded + new, size + sum(map(len, new)) // 4
             if size >= _STRETCH:
                 yield (out := _pack(doc_ids, encoded, stops, length, made, tokens))

@@ -22,10 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscope.llm.encoding import Encoder
+from subscope.llm.encoding import encoder
 from subscope.llm.textbytes import slices
 
 _HEADER = 6
+#: Text per block, in bytes.
+_SLICE = 2 << 20
 #: Blocks per file, so that files stay small enough to be read whole.
 _BLOCKS_PER_FILE = 8
 #: How a missing doc_id is written.
@@ -71,9 +73,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     together.  Spark's text writer puts the blocks on any file system it knows.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, part = Encoder(tokenizer), np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
-        for number, batch in enumerate(slices(batches, "text")):
-            encoded = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
+        encode, end, part = encoder(tokenizer), np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
+        for number, batch in enumerate(slices(batches, "text", _SLICE)):
+            encoded = [x + end for x in encode.encode(batch.column("text").to_pylist())]
             ids = np.frombuffer(b"".join(encoded), "<u4")
             by_rank, control, data = encode_ids(ids)
             header = np.array([part, number, len(encoded), len(ids), len(by_rank), len(data)], "<u8")
