@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 def syncmers(text: F.Column) -> F.Column:
     """The anchors of a text in order, as 32-bit hashes.
 
-    A text of fewer than four words is one anchor as a whole.
+    A text without any, such as one of fewer than four words, is one anchor as a whole.
     """
     words = F.transform(F.split(text, "\\s+"), lambda w: F.xxhash64(w))
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
@@ -26,7 +26,8 @@ def syncmers(text: F.Column) -> F.Column:
     chosen = F.zip_with(F.zip_with(inner, middle, lambda a, b: F.struct(a.alias("a"), b.alias("b"))), later, lambda x, c: F.when(
         (x["a"] <= x["b"]) | (c <= x["b"]), F.hash(x["a"], c)))
     chosen = F.filter(F.slice(chosen, 1, F.size(words) - 3), lambda x: x.isNotNull())
-    return F.when(F.size(words) < 4, F.array(F.hash(text))).otherwise(chosen)
+    found = F.when(F.size(words) >= 4, chosen).otherwise(F.array().cast("array<int>"))
+    return F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(text)))
 
 
 def likeness(one: F.Column, two: F.Column) -> F.Column:
