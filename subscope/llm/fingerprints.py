@@ -12,22 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def syncmers(text: F.Column) -> F.Column:
-    """The anchors of a text in order, as 32-bit hashes.
+def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
+    """``docs`` with the anchors of column ``text`` in order, as 32-bit hashes, in column ``name``.
 
-    A text without any, such as one of fewer than four words, is one anchor as a whole.
+    A text without any, such as one of fewer than four words, is one anchor as a
+    whole.  Every step is a column of its own, so that none is computed twice.
     """
-    words = F.transform(F.split(text, "\\s+"), lambda w: F.xxhash64(w))
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
-    # The last pair has no second word and is left out.
-    inner = F.slice(pairs, 1, F.size(words) - 1)
-    later = F.slice(inner, 3, F.greatest(F.size(inner) - 2, F.lit(0)))
-    middle = F.slice(inner, 2, F.greatest(F.size(inner) - 1, F.lit(0)))
-    chosen = F.zip_with(F.zip_with(inner, middle, lambda a, b: F.struct(a.alias("a"), b.alias("b"))), later, lambda x, c: F.when(
-        (x["a"] <= x["b"]) | (c <= x["b"]), F.hash(x["a"], c)))
-    chosen = F.filter(F.slice(chosen, 1, F.size(words) - 3), lambda x: x.isNotNull())
-    found = F.when(F.size(words) >= 4, chosen).otherwise(F.array().cast("array<int>"))
-    return F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(text)))
+    words, pairs, found = (F.col(f"{name}_{x}") for x in ("words", "pairs", "found"))
+    docs = docs.withColumn(f"{name}_words", F.transform(F.split(text, "\\s+"), lambda w: F.xxhash64(w)))
+    docs = docs.withColumn(f"{name}_pairs", F.transform(
+        F.slice(words, 1, F.size(words) - 1), lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
+    docs = docs.withColumn(f"{name}_found", F.array_compact(F.transform(
+        F.slice(pairs, 1, F.greatest(F.size(pairs) - 2, F.lit(0))),
+        lambda p, i: F.when(F.least(p, F.get(pairs, i + 2)) <= F.get(pairs, i + 1), F.hash(p, F.get(pairs, i + 2))))))
+    docs = docs.withColumn(name, F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(text))))
+    return docs.drop(f"{name}_words", f"{name}_pairs", f"{name}_found")
 
 
 def likeness(one: F.Column, two: F.Column) -> F.Column:
@@ -54,7 +53,7 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     # One row per range.
     copies = docs.join(F.broadcast(tops), "doc_id").select("doc_id", "text", F.col("above").alias("range"), F.lit(True).alias("copy"))
     rows = docs.select("doc_id", "text", "range", F.lit(False).alias("copy")).unionByName(copies)
-    rows = rows.repartition("range").withColumn("anchors", syncmers(F.col("text")))
+    rows = with_anchors(rows.repartition("range"), "text", "anchors")
     order = Window.partitionBy("range").orderBy("copy", F.desc_nulls_last("doc_id"))
     return (rows.withColumn("next_text", F.lead("text").over(order)).withColumn("next_anchors", F.lead("anchors").over(order))
             .where("not copy").drop("copy", "range"))
@@ -73,7 +72,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     following = F.coalesce("next_text", F.lit(""))
     edited = F.concat(F.left("text", (F.col("n_chars") - half).cast("int")), F.left(following, half))
     docs = docs.withColumn("n_chars", F.char_length("text").cast("long")).withColumn("edited_text", edited)
-    docs = docs.withColumn("edited_anchors", syncmers(F.col("edited_text")))
+    docs = with_anchors(docs, "edited_text", "edited_anchors")
     text = lambda c: F.array_join(F.col(c).cast("array<string>"), ",")
     return docs.select(
         "doc_id", "n_chars", "edited_text", text("anchors").alias("fingerprint"), text("edited_anchors").alias("edited_fingerprint"),
