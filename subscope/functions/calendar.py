@@ -33,11 +33,6 @@ def month_start(c) -> Column:
     return F.trunc(_col(c), "month")
 
 
-def month_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
-    """One row per month start from ``first`` to ``last`` inclusive (column ``month``)."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last), one_month())).alias("month"))
-
 
 def touched_months(start, end, first: date, last: date) -> Column:
     """Month starts in ``[first, last]`` that overlap ``[start, end)``; empty when none."""

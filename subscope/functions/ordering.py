@@ -89,4 +89,6 @@ def exact_medians(long_df: DataFrame, group_col: str, value_col: str,
     picks = ranked.groupBy(group_col).agg(
         F.max(F.when((F.col("_from") <= k1) & (k1 <= F.col("_upto")), F.col("_v"))).alias("_a"),
         F.max(F.when((F.col("_from") <= k2) & (k2 <= F.col("_upto")), F.col("_v"))).alias("_b"))
-    return picks.select(group_col, ((F.col("_a") + F.col("_b")) / 2).alias("median"))
+    missed = F.raise_error(F.concat(F.lit("the middle value is outside the sketch's bracket: "), F.col(group_col).cast("string")))
+    median = F.when(F.col("_a").isNull() | F.col("_b").isNull(), missed.cast("double")).otherwise((F.col("_a") + F.col("_b")) / 2)
+    return picks.select(group_col, median.alias("median"))

@@ -98,7 +98,7 @@ def ltv_to_cac(metrics: DataFrame, cac: float | None = None, currency: str = CUR
 
 def snapshot_row(metrics: DataFrame, computed_at) -> DataFrame:
     """A business-metrics row in the stored history layout: values rounded half up to 4 places."""
-    dec = lambda c: F.round(F.col(c).cast("decimal(38,10)"), 4).cast("decimal(20,4)")
+    dec = lambda c: F.round(F.col(c).cast("decimal(38,18)"), 4).cast("decimal(20,4)")
     return metrics.select(
         "as_of_date", F.col("active_customers").cast("int"),
         *[dec(c).alias(c) for c in ("mrr", "arpu", "monthly_churn_rate", "avg_lifetime_months", "ltv", "arr")],

@@ -115,8 +115,8 @@ def revenue_at_risk(scores: DataFrame, active: DataFrame) -> DataFrame:
     decimals, so the total does not depend on row order.
     """
     joined = scores.join(active, "msno").select(
-        risk_band("risk_score").alias("band"), "monthly_value",
-        (F.col("monthly_value") * F.col("churn_prob").cast("decimal(20,10)")).alias("_at_risk"))
+        risk_band("risk_score").alias("band"), F.coalesce("monthly_value", F.lit(0)).alias("monthly_value"),
+        (F.coalesce("monthly_value", F.lit(0)) * F.col("churn_prob").cast("decimal(20,10)")).alias("_at_risk"))
     agg = joined.groupBy("band").agg(
         F.count("*").cast("long").alias("active_customers"),
         F.round(F.sum("monthly_value"), 0).cast("decimal(20,0)").alias("mrr_in_band"),
@@ -132,8 +132,8 @@ def rank_order() -> list:
 
 def top_risk_customers(scores: DataFrame, features: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` highest-risk customers with their key behaviour fields."""
-    joined = scores.join(features, "msno")
-    return joined.orderBy(*rank_order()).limit(k).select(
+    top = scores.orderBy(*rank_order()).limit(k)
+    return top.join(features, "msno").orderBy(*rank_order()).select(
         "msno", "risk_score", "churn_prob", "city", "gender", "days_to_expiry", "tenure_days",
         "auto_renew_share", "total_paid")
 
@@ -150,11 +150,10 @@ def high_risk_page(scores: DataFrame, features: DataFrame, min_score: int = 80,
     _check_range("min_score", min_score, *PAGE_BOUNDS["min_score"])
     _check_range("limit", limit, *PAGE_BOUNDS["limit"])
     _check_range("offset", offset, 0, None)
-    joined = scores.where(F.col("risk_score") >= min_score).join(features, "msno")
-    page = joined.orderBy(*rank_order())
+    page = scores.where(F.col("risk_score") >= min_score).orderBy(*rank_order())
     if offset:
         page = page.offset(offset)
-    return page.limit(limit).select(
+    return page.limit(limit).join(features, "msno").orderBy(*rank_order()).select(
         "msno", "risk_score", "churn_prob", "gender", "city", "days_to_expiry", "auto_renew_share",
         F.col("is_churn").alias("actual_is_churn"))
 

@@ -56,6 +56,28 @@ def subscription_coverage(transactions: DataFrame, period_days: int = PERIOD_DAY
         F.when(is_last, reach).otherwise(F.date_add(start, 1)).alias("end_d"))
 
 
+def daily_coverage(transactions: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
+    """Coverage of each customer and purchase day, for monthly totals.
+
+    Like ``subscription_coverage``, but the rows of a day are added up: the last
+    one keeps its own interval, and the others, which end on the next day, are
+    one.  No billing row is joined, so a busy account costs one row per day.
+    """
+    rows = subscription_value(transactions, period_days, keep=tuple(_ROW_IDENTITY))
+    kind = rows.schema["monthly_value"].dataType
+    order = ["membership_expire_date", "monthly_value"] + _ROW_IDENTITY
+    days = rows.groupBy("msno", "transaction_date").agg(
+        F.max(F.struct(*order)).alias("_last"), F.sum("monthly_value").alias("_sum"), F.count("*").alias("_rows"))
+    next_day = F.lead("transaction_date").over(Window.partitionBy("msno").orderBy("transaction_date"))
+    start, expiry, value = F.col("transaction_date"), F.col("_last.membership_expire_date"), F.col("_last.monthly_value")
+    days = days.withColumn("_next_day", next_day)
+    reach = F.greatest(F.date_add(start, 1), F.least(expiry, F.coalesce(F.col("_next_day"), expiry)))
+    interval = lambda v, end: F.struct(v.cast(kind).alias("monthly_value"), start.alias("start_d"), end.alias("end_d"))
+    others = F.when(F.col("_rows") > 1, interval(F.col("_sum") - F.coalesce(value, F.lit(0)), F.date_add(start, 1)))
+    both = F.array_compact(F.array(interval(value, reach), others))
+    return days.select("msno", F.explode(both).alias("c")).select("msno", "c.*")
+
+
 def mrr_monthly(coverage: DataFrame, first: date = SERIES_FIRST, last: date = SERIES_LAST) -> DataFrame:
     """Distinct customers, MRR (0 dp) and ARPU (2 dp) per month touched by coverage.
 
@@ -100,12 +122,15 @@ def active_months(coverage: DataFrame) -> DataFrame:
 
 
 def cohort_activity(cohorts: DataFrame, months: DataFrame, max_offset: int = MAX_OFFSET) -> DataFrame:
-    """Distinct active customers per cohort and whole-month offset ``0..max_offset``."""
+    """Active customers per cohort and whole-month offset ``0..max_offset``.
+
+    ``months`` has each customer and month once, and ``cohorts`` each customer once.
+    """
     joined = months.join(cohorts, "msno").select(
         "msno", "cohort_month", whole_month_offset("active_month", "cohort_month").alias("month_offset"))
     return (joined.where(F.col("month_offset").between(0, max_offset))
             .groupBy("cohort_month", "month_offset")
-            .agg(F.count_distinct("msno").cast("long").alias("active_customers")))
+            .agg(F.count("*").cast("long").alias("active_customers")))
 
 
 def cohort_retention(activity: DataFrame) -> DataFrame:

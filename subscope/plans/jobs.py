@@ -114,37 +114,52 @@ def snapshot_history_backfill(customers: DataFrame, transactions: DataFrame, his
 
 def build_customer_features(customers: DataFrame, transactions: DataFrame, path: str,
                             cutoff: date) -> tuple:
-    """Write the feature table after checking its key; returns it and its summary."""
-    feats = features.customer_features(customers, transactions, cutoff)
+    """Write the feature table and its summary, and check the key; returns both tables.
+
+    The summary (rows, labelled rows, columns) lies beside the table, in ``<path>_summary``.
+    """
+    feats = persist_table(features.customer_features(customers, transactions, cutoff), path)
     key = feats.agg((F.count("*") - F.count_distinct("msno")).alias("dups")).first()["dups"]
     if key:
         raise cleaning.CheckFailed("feature table has {} duplicate msno".format(key))
-    feats = persist_table(feats, path)
-    return feats, features.feature_summary(feats)
+    return feats, persist_table(features.feature_summary(feats), path + "_summary")
 
 
 @dataclass
 class TrainingRun:
     scores: DataFrame
+    test_scores: DataFrame
     evaluation: DataFrame
+    class_report: DataFrame
     importance: DataFrame
     model: model.ChurnModel
 
 
-def train_and_score_churn(feats: DataFrame, scores_path: str, scored_at: datetime,
+def train_and_score_churn(feats: DataFrame, folder: str, scored_at: datetime,
                           num_trees: int = model.NUM_TREES, max_depth: int = model.MAX_DEPTH,
                           min_leaf: int = model.MIN_LEAF) -> TrainingRun:
-    """Split, fit, calibrate, evaluate on the test split and score every feature row."""
+    """Split, fit, calibrate, evaluate on the test split and score every feature row.
+
+    Writes the tables scores, test_scores, evaluation, class_report and
+    importance to ``folder``.
+    """
     spark = feats.sparkSession
     frame = model.training_frame(feats)
     split = model.stratified_split(frame)
     fitted = model.fit_churn_model(frame, split, num_trees, max_depth, min_leaf)
     test = model.split_rows(frame, split, "test")
-    evaluation = model.evaluation_table(fitted.calibrated(test, ("msno", "label")), "calibrated_prob")
-    importance = model.feature_importance(spark, fitted.forest, fitted.preprocessor.names)
+    scored = fitted.calibrated(test, ("msno", "label")).select(
+        "msno", "label", F.col("calibrated_prob").alias("churn_prob"),
+        marts.score_from_probability("calibrated_prob").alias("risk_score"))
+    scored = persist_table(scored, os.path.join(folder, "test_scores"))
+    reports = {
+        "evaluation": model.evaluation_table(scored, "churn_prob"),
+        "class_report": model.classification_report(model.confusion_matrix(scored, model.THRESHOLD, "churn_prob")),
+        "importance": model.feature_importance(spark, fitted.forest, fitted.preprocessor.names)}
+    reports = {name: persist_table(table.coalesce(1), os.path.join(folder, name)) for name, table in reports.items()}
     probs = fitted.calibrated(model.scoring_frame(feats))
-    scores = persist_table(model.score_rows(probs, "calibrated_prob", scored_at), scores_path)
-    return TrainingRun(scores, evaluation, importance, fitted)
+    scores = persist_table(model.score_rows(probs, "calibrated_prob", scored_at), os.path.join(folder, "scores"))
+    return TrainingRun(scores=scores, test_scores=scored, model=fitted, **reports)
 
 
 MART_NAMES = ["metrics", "mrr_monthly", "cohort_retention", "churn_by_segment", "risk_distribution",
@@ -154,7 +169,7 @@ MART_NAMES = ["metrics", "mrr_monthly", "cohort_retention", "churn_by_segment",
 def reporting_marts(customers: DataFrame, transactions: DataFrame, feats: DataFrame, scores: DataFrame,
                     history: DataFrame, cutoff: date) -> dict:
     """The seven dashboard marts as lazy DataFrames."""
-    coverage = timeseries.subscription_coverage(transactions)
+    coverage = timeseries.daily_coverage(transactions)
     active = economics.active_subscriptions(economics.subscription_value(transactions), cutoff)
     activity = timeseries.cohort_activity(timeseries.customer_cohorts(transactions),
                                           timeseries.active_months(coverage))

@@ -38,6 +38,13 @@ class Workload:
         self.spark, self.data_dir, self.cutoff, self.run_at = spark, data_dir, cutoff, run_at
         self.raw = read_raw(spark, data_dir)
 
+    def stored(self) -> Workload:
+        """This workload with clean transactions, customers and features written once and read from there."""
+        folder = run_folder(self.spark, "workload")
+        for name in ("transactions", "customers", "features"):
+            self.__dict__[name] = persist_table(getattr(self, name), os.path.join(folder, name))
+        return self
+
     @cached_property
     def transactions(self) -> DataFrame:
         return cleaning.clean_transactions(self.raw.transactions)
@@ -63,14 +70,18 @@ class Workload:
     def coverage(self) -> DataFrame:
         return timeseries.subscription_coverage(self.transactions)
 
+    @cached_property
+    def daily_coverage(self) -> DataFrame:
+        return timeseries.daily_coverage(self.transactions)
+
     @cached_property
     def monthly(self) -> DataFrame:
-        return timeseries.mrr_monthly(self.coverage)
+        return timeseries.mrr_monthly(self.daily_coverage)
 
     @cached_property
     def activity(self) -> DataFrame:
         return timeseries.cohort_activity(timeseries.customer_cohorts(self.transactions),
-                                          timeseries.active_months(self.coverage))
+                                          timeseries.active_months(self.daily_coverage))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -110,8 +121,9 @@ class Workload:
 
     @cached_property
     def test_scores(self) -> DataFrame:
-        """Test-split rows with the stand-in probability and score."""
-        return self.split.where(F.col("split") == "test").select("msno", "label").join(self.scores, "msno")
+        """Test-split rows with the stand-in probability and score, from the written feature table."""
+        scores = marts.standin_scores(self.stored_features, self.run_at)
+        return self.stored_split.where(F.col("split") == "test").select("msno", "label").join(scores, "msno")
 
     @cached_property
     def distribution(self) -> DataFrame:
@@ -276,7 +288,7 @@ def customer_cohorts(spark, data_dir):
 
 
 def active_months(spark, data_dir):
-    return timeseries.active_months(Workload(spark, data_dir).coverage)
+    return timeseries.active_months(Workload(spark, data_dir).daily_coverage)
 
 
 def cohort_activity(spark, data_dir):
@@ -386,11 +398,21 @@ def churn_model_evaluation(spark, data_dir):
     return model.evaluation_table(w.fitted.calibrated(test, ("msno", "label")), "calibrated_prob")
 
 
+def _trained(w: Workload) -> jobs.TrainingRun:
+    return jobs.train_and_score_churn(w.stored_features, run_folder(w.spark, "scores"), w.run_at)
+
+
 def train_and_score_churn(spark, data_dir):
+    return _trained(Workload(spark, data_dir)).scores
+
+
+def revenue_at_risk_model(spark, data_dir):
     w = Workload(spark, data_dir)
-    run = jobs.train_and_score_churn(w.stored_features, os.path.join(run_folder(spark, "scores"), "scores"),
-                                     w.run_at)
-    return run.scores
+    return marts.revenue_at_risk(_trained(w).scores, w.active)
+
+
+def calibration_table_model(spark, data_dir):
+    return marts.calibration_table(_trained(Workload(spark, data_dir)).test_scores)
 
 
 # Scores and their evaluation (stand-in score).
@@ -461,7 +483,7 @@ def latest_metrics(spark, data_dir):
 
 
 def export_bi_marts(spark, data_dir):
-    w = Workload(spark, data_dir)
+    w = Workload(spark, data_dir).stored()
     history = compute_metrics_snapshot(spark, data_dir)
     by_name = jobs.reporting_marts(w.customers, w.transactions, w.features, w.scores, history, w.cutoff)
     return jobs.export_bi_marts(by_name, run_folder(spark, "marts"))
@@ -487,14 +509,14 @@ def revenue_risk_kpis(spark, data_dir):
 
 
 def executive_kpi_board(spark, data_dir):
-    w = Workload(spark, data_dir)
+    w = Workload(spark, data_dir).stored()
     return jobs.executive_board(w.metrics, w.monthly, w.distribution, w.at_risk)
 
 
 # Approximate exploration.
 
 def approx_monthly_active_customers(spark, data_dir):
-    return approx.approx_monthly_active_customers(Workload(spark, data_dir).coverage)
+    return approx.approx_monthly_active_customers(Workload(spark, data_dir).daily_coverage)
 
 
 def approx_monthly_value_quantiles(spark, data_dir):
