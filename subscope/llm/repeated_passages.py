@@ -57,8 +57,7 @@ class _Group:
 
     def __init__(self, docs: pa.Table):
         self.data, self.offsets = utf8(docs.column("text").combine_chunks() if docs.num_rows else pa.array([], pa.string()))
-        ids = docs.column("doc_id").to_numpy()
-        self.ids = np.where(np.isnan(ids), _LAST_ID, ids).astype(np.int64) if ids.dtype.kind == "f" else ids.astype(np.int64)
+        self.ids = docs.column("doc_id").fill_null(_LAST_ID).to_numpy()
         count = max(0, len(self.data) - PASSAGE_BYTES + 1)
         parts = [_rolling(self.data[a:a + _CHUNK + PASSAGE_BYTES - 1]) for a in range(0, count, _CHUNK)]
         anchors = np.concatenate(parts) if parts else np.empty(0, np.uint64)
@@ -114,7 +113,9 @@ def _send_anchors(buckets: int):
         group = _Group(docs)
         order = np.argsort(group.anchor, kind="stable")
         anchor, doc = group.anchor[order], group.doc[order]
-        at = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]]) if len(anchor) else np.empty(0, np.int64)
+        if not len(anchor):
+            return _table(_ANCHORS, [])
+        at = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
         last = np.r_[at[1:], len(anchor)] - 1
         anchor, shared = anchor[at], doc[at] != doc[last]
         bucket = (anchor % np.uint64(buckets)).astype(np.int64)
