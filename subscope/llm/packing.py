@@ -123,7 +123,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
         doc_ids, encoded, size = [], [], 0
         for batch in slices(batches, "text", _SLICE):
             doc_ids += batch.column("doc_id").to_pylist()
-            new = [x + end for x in encode.encode(batch.column("text").to_pylist())]
+            new = [x + end for x in encode.encode(batch.column("text"))]
             encoded, size = encoded + new, size + sum(map(len, new)) // 4
             if size >= _STRETCH:
                 yield (out := _pack(doc_ids, encoded, stops, length, made, tokens))

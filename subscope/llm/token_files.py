@@ -75,7 +75,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end, part = encoder(tokenizer), np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         for number, batch in enumerate(slices(batches, "text", _SLICE)):
-            encoded = [x + end for x in encode.encode(batch.column("text").to_pylist())]
+            encoded = [x + end for x in encode.encode(batch.column("text"))]
             ids = np.frombuffer(b"".join(encoded), "<u4")
             by_rank, control, data = encode_ids(ids)
             header = np.array([part, number, len(encoded), len(ids), len(by_rank), len(data)], "<u8")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,5 +25,5 @@ def encoder(request):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
 def test_same_ids_as_whole_texts(encoder, texts):
     want = [np.array(x.ids, "<u4").tobytes() for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert encoder.encode(texts) == want
-    assert encoder.encode([None]) == [b""]
+    assert encoder.encode(pa.array(texts, pa.string())) == want
+    assert encoder.encode(pa.array([None], pa.string())) == [b""]
