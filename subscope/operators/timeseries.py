@@ -17,9 +17,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscope.functions.calendar import (month_start, stepped_months, touched_months,
+from subscope.functions.calendar import (month_start, one_month, stepped_months, touched_months,
                                          whole_month_offset)
 from subscope.functions.exact import mean_half_up, percent_rounded
+from subscope.functions.ordering import latest_per_key
 from subscope.operators.economics import PERIOD_DAYS, subscription_value
 
 SERIES_FIRST = date(2015, 1, 1)
@@ -181,3 +182,91 @@ def monthly_revenue_rollup(monthly: DataFrame) -> DataFrame:
     return rolled.select(level.alias("level"), F.col("year").cast("int"), F.col("quarter").cast("int"),
                          F.col("month_number").cast("int"), "mrr_sum", "customer_months")
 
+
+def date_rollup(mart: DataFrame, date_col: str, measures: tuple[str, ...] = ()) -> DataFrame:
+    """Rows and sums of ``measures`` for the whole mart and for each year, quarter, month and day in it.
+
+    ``date_col`` is a date or a timestamp, of which the date part counts.  The
+    columns year, quarter, month_number and day are NULL below a row's level.
+    """
+    day = F.to_date(date_col)
+    parts = mart.select(F.year(day).alias("year"), F.quarter(day).alias("quarter"), F.month(day).alias("month_number"),
+                        F.dayofmonth(day).alias("day"), *measures)
+    rolled = parts.rollup("year", "quarter", "month_number", "day").agg(
+        F.grouping_id().alias("_below"), F.count("*").alias("rows"), *[F.sum(m).alias(m) for m in measures])
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in (
+        (0, "day"), (1, "month"), (3, "quarter"), (7, "year"), (15, "total")) for x in pair]), F.col("_below").cast("int"))
+    return rolled.select(level.alias("level"), "year", "quarter", "month_number", "day", "rows", *measures)
+
+
+def mrr_movements(values: DataFrame, first: date = SERIES_FIRST, last: date = date(2017, 2, 1)) -> DataFrame:
+    """What changed recurring revenue between month ends, from subscription ``values``.
+
+    ``first`` and ``last`` are the starts of the first and last month.  At every
+    month end a customer counts with their current subscription.  They are new
+    the first time, reactivated after a gap, churned at the first month end
+    without a subscription, and otherwise expand or contract by the difference.
+    Opening revenue and the movements add up to closing revenue.
+    """
+    held = values.withColumn("month_end", F.explode(touched_months("transaction_date", "membership_expire_date", first, last)))
+    held = held.withColumn("month_end", F.last_day("month_end")).where("month_end < membership_expire_date")
+    book = latest_per_key(held, ["msno", "month_end"], ["transaction_date", "membership_expire_date", "monthly_value"])
+    # A customer has at most one row per month end here.
+    by_customer = Window.partitionBy("msno").orderBy("month_end")
+    value, end = F.coalesce("monthly_value", F.lit(0)).cast("decimal(20,4)"), F.col("month_end")
+    following = F.last_day(F.add_months(end, 1))
+    book = book.select("msno", "month_end", value.alias("value")).select(
+        "month_end", "value", F.lag("month_end").over(by_customer).alias("seen"), F.lag("value").over(by_customer).alias("before"),
+        F.lead("month_end").over(by_customer).eqNullSafe(following).alias("stays"))
+    change = F.col("value") - F.col("before")
+    kind = (F.when(F.col("seen").isNull(), "new").when(F.col("seen") < F.last_day(F.add_months(end, -1)), "reactivation")
+            .when(change >= 0, "expansion").otherwise("contraction"))
+    move = lambda at, what, amount, closing: F.struct(
+        at.alias("month_end"), what.alias("kind"), amount.cast("decimal(20,4)").alias("amount"),
+        closing.cast("decimal(20,4)").alias("closing"))
+    here = move(end, kind, F.when(kind.isin("new", "reactivation"), F.col("value")).otherwise(change), F.col("value"))
+    gone = F.when(~F.col("stays") & (following <= F.last_day(F.lit(last))),
+                  move(following, F.lit("churned"), -F.col("value"), F.lit(0)))
+    moves = book.select(F.explode(F.array_compact(F.array(here, gone))).alias("m")).select("m.*")
+    total = lambda k: F.sum(F.when(F.col("kind") == k, F.col("amount"))).alias(f"{k}_mrr")
+    count = lambda k, name: F.count(F.when(F.col("kind") == k, 1)).alias(name)
+    months = moves.groupBy("month_end").agg(
+        *[total(k) for k in ("new", "reactivation", "expansion", "contraction", "churned")], F.sum("closing").alias("closing_mrr"),
+        count("new", "new_customers"), count("reactivation", "reactivated_customers"), count("churned", "churned_customers"),
+        F.count(F.when(F.col("kind") != "churned", 1)).alias("active_customers"))
+    spine = values.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last), one_month())).alias("month_end"))
+    months = spine.select(F.last_day("month_end").alias("month_end")).join(months, "month_end", "left")
+    # One row per month, so the window over all of them is small whatever the data size.
+    opening = F.coalesce(F.lag(F.coalesce("closing_mrr", F.lit(0))).over(Window.orderBy("month_end")), F.lit(0))
+    money = ["new_mrr", "reactivation_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr", "closing_mrr"]
+    counts = ["new_customers", "reactivated_customers", "churned_customers", "active_customers"]
+    return months.select("month_end", opening.cast("decimal(20,4)").alias("opening_mrr"),
+                         *[F.coalesce(c, F.lit(0)).cast("decimal(20,4)").alias(c) for c in money],
+                         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def membership_survival(coverage: DataFrame, last_day: date | None, grace_days: int = 30) -> DataFrame:
+    """Survival curve of memberships by 30-day month: at_risk, churned, survival and mean_months so far.
+
+    Intervals of ``coverage`` at most ``grace_days`` apart are one membership.
+    Those whose end lies that many days before ``last_day``, the last day with
+    billing data, have churned; the others are still open and leave the curve
+    at the age they have reached.
+    """
+    earlier = Window.partitionBy("msno").orderBy("start_d", "end_d")
+    reach = F.max("end_d").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    joined = coverage.select("msno", "start_d", "end_d", F.coalesce(F.col("start_d") > F.date_add(reach, grace_days),
+                                                                   F.lit(True)).cast("int").alias("opens"))
+    numbered = joined.withColumn("number", F.sum("opens").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    memberships = numbered.groupBy("msno", "number").agg(F.min("start_d").alias("start"), F.max("end_d").alias("end"))
+    last = F.lit(last_day).cast("date")
+    age = F.floor(F.datediff(F.least("end", F.date_add(last, 1)), "start") / PERIOD_DAYS).cast("int")
+    ages = memberships.groupBy(age.alias("month")).agg(
+        F.count("*").alias("left"), F.count(F.when(F.date_add("end", grace_days) <= last, 1)).alias("churned"))
+    # From here on there is one row per month of age.
+    months = ages.agg(F.max("month").alias("m")).where("m is not null").select(F.explode(F.sequence(F.lit(0), "m")).alias("month"))
+    curve = months.join(ages, "month", "left").na.fill(0, ["left", "churned"])
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    curve = curve.withColumn("at_risk", F.sum("left").over(Window.orderBy(F.desc("month"))))
+    curve = curve.withColumn("survival", F.product(1 - F.col("churned") / F.col("at_risk")).over(so_far))
+    return curve.select("month", "at_risk", "churned", "survival", F.sum("survival").over(so_far).alias("mean_months"))

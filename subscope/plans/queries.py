@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -311,6 +311,29 @@ def monthly_revenue_rollup(spark, data_dir):
     return timeseries.monthly_revenue_rollup(Workload(spark, data_dir).monthly)
 
 
+def mrr_movements(spark, data_dir):
+    return timeseries.mrr_movements(Workload(spark, data_dir).values)
+
+
+def membership_survival(spark, data_dir):
+    w = Workload(spark, data_dir)
+    last_day = w.transactions.agg(F.max("transaction_date")).first()[0]
+    return timeseries.membership_survival(w.daily_coverage, last_day)
+
+
+def dashboard_date_rollup(spark, data_dir):
+    """Every dated mart rolled up by year, quarter, month and day."""
+    w, metrics = Workload(spark, data_dir), read_table(spark, data_dir, "metric_snapshots")
+    retention = timeseries.cohort_retention(w.activity).withColumn("mrr", F.lit(None).cast("decimal(20,4)"))
+    dated = [("metrics", "as_of_date", metrics), ("metrics", "computed_at", metrics), ("mrr_monthly", "month", w.monthly),
+             ("cohort_retention", "cohort_month", retention)]
+    rolled = [timeseries.date_rollup(mart, column, ("active_customers", "mrr")).select(
+        F.lit(name).alias("mart"), F.lit(column).alias("date_column"), "level", "year", "quarter", "month_number", "day",
+        "rows", "active_customers", F.col("mrr").cast("decimal(30,4)").alias("mrr")) for name, column, mart in dated]
+    return reduce(DataFrame.unionByName, rolled)
+
+
+
 # Features.
 
 def behaviour_features(spark, data_dir):
