@@ -106,7 +106,9 @@ class Encoder:
         cuts = cut_parts(data, offsets)
         parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         parts = parts.dictionary_encode()
-        distinct, number = parts.dictionary.to_pylist(), parts.indices.to_numpy()
+        data, bounds = utf8(parts.dictionary)
+        raw, bounds, number = data.tobytes(), bounds.tolist(), parts.indices.to_numpy()
+        distinct = [raw[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         ids = list(map(self._known.get, distinct))
         if new := [p for p, x in zip(distinct, ids) if x is None]:
             found = self._new(new)

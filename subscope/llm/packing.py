@@ -27,7 +27,7 @@ SENTENCE_CUT, WORD_CUT = 8, 64
 #: A cut inside a sentence is considered at every so many tokens.
 _WORD_STEP = 256
 #: Tokens that are packed together, and bytes of text encoded at a time; they bound a task's memory.
-_STRETCH, _SLICE = 1_000_000, 1 << 20
+_STRETCH, _SLICE = 1_000_000, 4 << 20
 
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
            "sequence_id long, offset long, tokens array<int>")
