@@ -9,16 +9,17 @@ in the shard's index, located, and merged into spans.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from subscope.llm.fm_index import FMIndex
-from subscope.llm.textbytes import byte_codes, covered_runs, cut_spans, find_words, slices, utf8
+from subscope.llm.textbytes import Words, byte_codes, covered_runs, cut_spans, find_words, slices, utf8
 
 WINDOW_WORDS = 10
 #: Benchmark text that is searched for in one pass over the documents.
@@ -28,6 +29,10 @@ _BLOCK_BYTES = 16 << 20
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[np.r_[48:58, 65:91, 97:123, 128:256]] = True
 _CODES = byte_codes(fold_case=True)
+#: Hits of a text as a column, for Arrow and for Spark.
+_NOTES = pa.struct([("items", pa.list_(pa.string())), ("first", pa.list_(pa.int64())), ("last", pa.list_(pa.int64()))])
+_NOTES_TYPE = StructType([StructField("items", ArrayType(StringType())), StructField("first", ArrayType(LongType())),
+                          StructField("last", ArrayType(LongType()))])
 
 
 class _Windows(NamedTuple):
@@ -62,17 +67,24 @@ def _member(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class _Hits(NamedTuple):
-    """Per text of a shard: words, covered words, items, and byte spans from the text's start."""
+    """Runs of covered words of a shard, each within one text, and the items found in each text."""
 
-    words: np.ndarray
-    covered: np.ndarray
-    items: list[list[str]]
-    spans: list[list[tuple[int, int]]]
+    first: np.ndarray
+    last: np.ndarray
+    items: list[set[str]]
 
 
-def _search(text: pa.Array, wanted: _Windows) -> _Hits:
-    data, offsets = utf8(text)
-    words = find_words(data, offsets, _IS_WORD, _CODES)
+def _runs(words: Words, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Union of intervals of words, cut where texts begin."""
+    first, last = covered_runs(starts, ends)
+    edges = words.first[1:-1]
+    inner = edges[(np.searchsorted(first, edges, side="left") > np.searchsorted(last, edges, side="right"))]
+    first, last = np.sort(np.r_[first, inner]), np.sort(np.r_[last, inner])
+    keep = last > first
+    return first[keep], last[keep]
+
+
+def _search(words: Words, wanted: _Windows) -> _Hits:
     at, known = _member(words.hash, wanted.words)
     number = np.where(known, at + 1, 0)
     neighbours = number[:-1] * (len(wanted.words) + 1) + number[1:]
@@ -84,7 +96,7 @@ def _search(text: pa.Array, wanted: _Windows) -> _Hits:
     long_enough = end - begin >= max(1, wanted.shortest)
     begin, end = begin[long_enough], end[long_enough]
     starts, ends = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    items: list[set] = [set() for _ in range(len(text))]
+    items: list[set[str]] = [set() for _ in words.first[1:]]
     if len(begin):
         # A run is followed by a zero, here a symbol of its own, which no window contains.
         sizes = end - begin + 1
@@ -102,22 +114,33 @@ def _search(text: pa.Array, wanted: _Windows) -> _Hits:
             ends.append(first + windows.shape[1])
             for doc, window in set(zip(words.text[first].tolist(), np.repeat(some, counts).tolist())):
                 items[doc].update(holders[window])
-    first, last = covered_runs(np.concatenate(starts), np.concatenate(ends))
-    # Runs of neighbouring documents may touch; they are cut where documents begin.
-    edges = words.first[1:-1]
-    inner = edges[(np.searchsorted(first, edges, side="left") > np.searchsorted(last, edges, side="right"))]
-    first, last = np.sort(np.r_[first, inner]), np.sort(np.r_[last, inner])
-    keep = last > first
-    first, last = first[keep], last[keep]
-    spans: list[list[tuple[int, int]]] = [[] for _ in range(len(text))]
-    covered = np.zeros(len(text), np.int64)
-    if len(first):
-        doc = words.text[first]
-        np.add.at(covered, doc, last - first)
-        for d, a, b in zip(doc.tolist(), (words.start[first] - offsets[doc]).tolist(),
-                           (words.end[last - 1] - offsets[doc]).tolist()):
+    return _Hits(*_runs(words, np.concatenate(starts), np.concatenate(ends)), items)
+
+
+def _noted(words: Words, hits: _Hits) -> pa.Array:
+    """Hits as a column, with words counted from each text's first."""
+    begin, bounds = words.first, np.searchsorted(hits.first, words.first)
+    return pa.array([{"items": list(x), "first": (hits.first[a:b] - at).tolist(), "last": (hits.last[a:b] - at).tolist()}
+                     for x, at, a, b in zip(hits.items, begin, bounds[:-1], bounds[1:])], _NOTES)
+
+
+def _joined(words: Words, hits: _Hits, notes: pa.Array) -> _Hits:
+    """Hits together with those noted before."""
+    notes = notes.to_pylist()
+    starts, ends = (np.concatenate([now, *(np.array(x[key], np.int64) + at for x, at in zip(notes, words.first))])
+                    for key, now in (("first", hits.first), ("last", hits.last)))
+    return _Hits(*_runs(words, starts, ends), [now | set(x["items"]) for now, x in zip(hits.items, notes)])
+
+
+def _spans(words: Words, offsets: np.ndarray, hits: _Hits) -> list[list[tuple[int, int]]]:
+    """Covered bytes of each text, from its start."""
+    spans: list[list[tuple[int, int]]] = [[] for _ in hits.items]
+    if len(hits.first):
+        doc = words.text[hits.first]
+        for d, a, b in zip(doc.tolist(), (words.start[hits.first] - offsets[doc]).tolist(),
+                           (words.end[hits.last - 1] - offsets[doc]).tolist()):
             spans[d].append((a, b))
-    return _Hits(np.diff(words.first), covered, [sorted(x) for x in items], spans)
+    return spans
 
 
 def _blocks(benchmark: DataFrame) -> list[_Windows]:
@@ -129,6 +152,31 @@ def _blocks(benchmark: DataFrame) -> list[_Windows]:
     return [_windows([tuple(x) for x in items.where(part == i).collect()]) for i in range(count)]
 
 
+def _search_all(docs: DataFrame, benchmark: DataFrame, schema: StructType | str,
+                finish: Callable[[pa.RecordBatch, Words, np.ndarray, _Hits], pa.RecordBatch]) -> DataFrame:
+    """What ``finish`` makes of every batch of ``docs`` and its hits.
+
+    All blocks of the benchmark are searched in the unchanged texts.  The hits
+    of earlier blocks travel with their row, so the number of blocks and rows
+    with equal ids make no difference.
+    """
+    blocks = _blocks(benchmark)
+    width, final = len(docs.columns), len(blocks) - 1
+    notes = max(docs.columns, key=len) + "_hits"
+    noted = StructType([*docs.schema.fields, StructField(notes, _NOTES_TYPE)])
+    for number, wanted in enumerate(blocks):
+        def search(batches: Iterator[pa.RecordBatch], wanted: _Windows = wanted, number: int = number) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text"):
+                data, offsets = utf8(batch.column("text"))
+                words = find_words(data, offsets, _IS_WORD, _CODES)
+                hits = _search(words, wanted)
+                if number:
+                    hits, batch = _joined(words, hits, batch.column(notes)), batch.select(list(range(width)))
+                yield finish(batch, words, offsets, hits) if number == final else batch.append_column(notes, _noted(words, hits))
+        docs = docs.mapInArrow(search, schema if number == final else noted)
+    return docs
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Words of ``docs`` (doc_id, text) that lie in a window of ``benchmark`` (item_id, text).
 
@@ -137,50 +185,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A window is ten consecutive words, or all words of a shorter item.  Null and
     wordless texts have no words, null and wordless items no windows.
 
-    The benchmark is taken in blocks of 16 MB; with several blocks, documents
-    are read once for each and their hits are merged by doc_id.
+    The benchmark is searched for in blocks of 16 MB, whose hits are merged by row.
     """
-    docs, found = docs.select(F.col("doc_id").cast("long"), "text"), None
-    for wanted in _blocks(benchmark):
-        def search(batches: Iterator[pa.RecordBatch], wanted: _Windows = wanted) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                hits = _search(batch.column("text"), wanted)
-                spans = [[{"start": a, "end": b} for a, b in x] for x in hits.spans]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(hits.words), pa.array(hits.covered),
-                     pa.array(hits.items, pa.list_(pa.string())),
-                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                    ["doc_id", "n_words", "n_hit", "items", "spans"])
-        part = docs.mapInArrow(search, "doc_id long, n_words long, n_hit long, items array<string>, "
-                                       "spans array<struct<start: long, end: long>>")
-        found = part if found is None else _merged(docs, found, part)
-    return found
-
-
-def _merged(docs: DataFrame, one: DataFrame, two: DataFrame) -> DataFrame:
-    """Hits of two blocks of items; the covered words are counted anew in the merged spans."""
-    both = one.unionByName(two).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.flatten(F.collect_list("spans")).alias("spans"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            data, offsets = utf8(batch.column("text"))
-            words = find_words(data, offsets, _IS_WORD, _CODES)
-            hit, merged = [], []
-            for i, spans in enumerate(batch.column("spans").to_pylist()):
-                first, last = covered_runs(np.array([x["start"] for x in spans], np.int64),
-                                           np.array([x["end"] for x in spans], np.int64))
-                start = words.start[words.first[i]:words.first[i + 1]] - offsets[i]
-                hit.append(int((np.searchsorted(start, last) - np.searchsorted(start, first)).sum()))
-                merged.append([{"start": a, "end": b} for a, b in zip(first.tolist(), last.tolist())])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_words"), pa.array(hit, pa.int64()), batch.column("items"),
-                 pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                ["doc_id", "n_words", "n_hit", "items", "spans"])
-
-    keyed = docs.withColumnRenamed("doc_id", "own_id")
-    return keyed.join(both, keyed.own_id.eqNullSafe(both.doc_id)).drop("own_id").mapInArrow(count, one.schema)
+    def finish(batch: pa.RecordBatch, words: Words, offsets: np.ndarray, hits: _Hits) -> pa.RecordBatch:
+        covered = np.zeros(batch.num_rows, np.int64)
+        np.add.at(covered, words.text[hits.first], hits.last - hits.first)
+        spans = [[{"start": a, "end": b} for a, b in x] for x in _spans(words, offsets, hits)]
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(np.diff(words.first)), pa.array(covered),
+             pa.array([sorted(x) for x in hits.items], pa.list_(pa.string())),
+             pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+            ["doc_id", "n_words", "n_hit", "items", "spans"])
+
+    return _search_all(docs.select(F.col("doc_id").cast("long"), "text"), benchmark,
+                       "doc_id long, n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>",
+                       finish)
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -188,15 +207,13 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A column n_chars, where there is one, is set to the new length of changed texts.
     """
-    for wanted in _blocks(benchmark):
-        def clean(batches: Iterator[pa.RecordBatch], wanted: _Windows = wanted) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                text = batch.column("text")
-                spans = _search(text, wanted).spans
-                if any(spans):
-                    new = [cut_spans(t.as_py().encode(), s).decode() if s else t.as_py() for t, s in zip(text, spans)]
-                    batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(new, text.type))
-                yield batch
-        docs = docs.mapInArrow(clean, docs.schema)
+    def finish(batch: pa.RecordBatch, words: Words, offsets: np.ndarray, hits: _Hits) -> pa.RecordBatch:
+        if not len(hits.first):
+            return batch
+        text, spans = batch.column("text"), _spans(words, offsets, hits)
+        new = [cut_spans(t.as_py().encode(), s).decode() if s else t.as_py() for t, s in zip(text, spans)]
+        return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(new, text.type))
+
+    docs = _search_all(docs, benchmark, docs.schema, finish)
     return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else docs

@@ -95,6 +95,22 @@ def test_contamination(spark, docs, monkeypatch):
 
 
 def encoded(name: str, text: str, end: int) -> np.ndarray:
+def test_overlapping_items_of_different_blocks(spark, monkeypatch):
+    long, other = prose(21, 30).split(), prose(22, 20).split()
+    texts = ["before " + " ".join(long) + " after", "before " + " ".join(other) + " after", None]
+    docs = spark.createDataFrame([(1, t) for t in texts], "doc_id long, text string").coalesce(1)
+    # One item lies inside another, and two items touch.
+    parts = [long, long[9:21], other[:10], other[10:]]
+    items = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(parts)], "item_id long, text string")
+    found = []
+    for block in (1 << 24, 160):
+        monkeypatch.setattr(decontamination, "_BLOCK_BYTES", block)
+        assert [r.text for r in decontamination.remove_contamination(docs, items).collect()] == ["before  after"] * 2 + [None]
+        found.append(decontamination.find_contamination(docs, items).collect())
+    assert found[0] == found[1]
+    assert [(r.n_words, r.n_hit, r["items"]) for r in found[0]] == [(32, 30, ["0", "1"]), (22, 20, ["2", "3"]), (0, 0, [])]
+
+
     return np.array(token_files.encoder(packing.tokenizer_file(name)).tokenizer.encode(text, add_special_tokens=False).ids + [end], "<u4")
 
 
