@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -62,19 +63,31 @@ class Encoder:
 
     Texts are cut into parts that have their tokens to themselves.  Each distinct
     part of a batch is looked up once, and only those not seen before are encoded.
-    Strings of special tokens inside a text are ordinary text.
+    The string of an added token such as an end mark becomes that token wherever
+    it stands; what lies before and after it is encoded as if it were a text.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self._known: dict[bytes, bytes] = {}
+        added = sorted((x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self._added = [re.compile(b"|".join(map(re.escape, added)))] if added else []
         vocabulary = self.tokenizer.get_vocab()
         self._marks_ends = any(x.endswith("</w>") for x in vocabulary)
         #: Tokens that end a word, or those that begin with a space if the vocabulary doesn't mark ends.
         self._edge = np.zeros(max(vocabulary.values()) + 1, bool)
         self._edge[[i for x, i in vocabulary.items() if (x.endswith("</w>") if self._marks_ends else x[0] == "\u0120")]] = True
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where texts can be cut; every added token is a part of its own."""
+        found = np.array([x.span() for p in self._added for x in p.finditer(data)], np.int64).reshape(-1, 2)
+        text = np.searchsorted(offsets, found[:, 0], side="right")
+        found = found[found[:, 1] <= offsets[text]]  # no token reaches into the next text
+        if not len(found):
+            return cut_parts(data, offsets)
+        cuts = cut_parts(data, np.union1d(offsets, found))
+        return cuts[np.searchsorted(found[:, 0], cuts) <= np.searchsorted(found[:, 1], cuts, side="right")]
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
         found = []
         for at in range(0, len(texts), _BATCH):
@@ -103,7 +116,7 @@ class Encoder:
         data, offsets = utf8(texts)
         if not len(data):
             return [b""] * len(texts)
-        cuts = cut_parts(data, offsets)
+        cuts = self._cuts(data, offsets)
         parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         parts = parts.dictionary_encode()
         data, bounds = utf8(parts.dictionary)

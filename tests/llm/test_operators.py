@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from subscope.llm import (decontamination, fingerprints, language, near_duplicates, packing, quality, repeated_passages,
                           token_files, url_filter, warc)
@@ -111,7 +112,8 @@ def test_overlapping_items_of_different_blocks(spark, monkeypatch):
     assert [(r.n_words, r.n_hit, r["items"]) for r in found[0]] == [(32, 30, ["0", "1"]), (22, 20, ["2", "3"]), (0, 0, [])]
 
 
-    return np.array(token_files.encoder(packing.tokenizer_file(name)).tokenizer.encode(text, add_special_tokens=False).ids + [end], "<u4")
+def encoded(name: str, text: str, end: int) -> np.ndarray:
+    return np.array(Tokenizer.from_file(packing.tokenizer_file(name)).encode(text, add_special_tokens=False).ids + [end], "<u4")
 
 
 def test_token_files(spark, docs, texts):
