@@ -104,7 +104,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = SAM
         part = usable.where(F.col("quality") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
         chosen = part if chosen is None else chosen.unionByName(part)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = sample.select("text", "quality").coalesce(1).mapInArrow(_learn, "model binary").collect()
+    # Only the sample moves to the one task that learns; the order there decides the model.
+    sample = sample.repartition(1).sortWithinPartitions("doc_id", "quality", "text")
+    found = sample.select("text", "quality").mapInArrow(_learn, "model binary").collect()
     return np.frombuffer(found[0].model, np.float32) if found else np.append(np.zeros(_BUCKETS), 50).astype(np.float32)
 
 

@@ -227,6 +227,17 @@ def test_quality(spark):
     everything = quality.train_quality_model(docs, labels.where("quality > 5"))
     assert quality.score_quality(docs, everything).where("score < 0.99").isEmpty()
 
+def test_quality_sample_is_read_in_parallel(spark):
+    docs = spark.range(0, 40, 1, 4).selectExpr("id as doc_id", "concat('text ', id) as text")
+    labels = spark.range(0, 40, 1, 1).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    spark.sparkContext.setJobGroup("quality sample", "")
+    quality.train_quality_model(docs, labels)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("quality sample") for s in tracker.getJobInfo(j).stageIds]
+    assert max(info.numTasks for s in stages if (info := tracker.getStageInfo(s))) == 4
+
+
 
 def test_empty_tables(spark, docs):
     none, folder = docs.where("doc_id < 0"), run_folder(spark, "test_empty")
