@@ -136,12 +136,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     component is the smallest doc_id that can be reached over links.  Documents
     without words (null or blank texts) have n_shingles 0 and are linked with
     nothing.  Rows with the same doc_id are one document to the links and each
-    give a row.  An empty table gives an empty result.
+    give a row.  A row without a doc_id cannot be named by a group: it is linked
+    with nothing, has no component_id and is kept.  An empty table gives an
+    empty result.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near_duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = persist_table(docs.mapInArrow(_sketch, _SKETCH), f"{folder}/sketch")
-    classes = (sketch.where("n_shingles > 0").groupBy("set_a", "set_b")
+    classes = (sketch.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
                .agg(F.min(F.struct("doc_id", "bands", "bits")).alias("one")).select("set_a", "set_b", "one.*"))
     classes = persist_table(classes, f"{folder}/classes")
     members = classes.select(F.explode("bands").alias("key"), "doc_id")
@@ -167,7 +169,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ids = ids.join(found.toDF("one", "component"), "one", "left") \
         .select("set_a", "set_b", F.coalesce("component", "one").alias("component"))
     return (sketch.join(ids, ["set_a", "set_b"], "left")
-            .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")))
+            .withColumn("component_id", F.when(F.expr("n_shingles > 0 and doc_id is not null"), F.col("component"))
+                        .otherwise(F.col("doc_id")))
             .select("doc_id", "n_shingles", "component_id",
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 

@@ -95,7 +95,6 @@ def test_contamination(spark, docs, monkeypatch):
     assert decontamination.find_contamination(clean, items).where("n_hit > 0").isEmpty()
 
 
-def encoded(name: str, text: str, end: int) -> np.ndarray:
 def test_overlapping_items_of_different_blocks(spark, monkeypatch):
     long, other = prose(21, 30).split(), prose(22, 20).split()
     texts = ["before " + " ".join(long) + " after", "before " + " ".join(other) + " after", None]
@@ -227,6 +226,7 @@ def test_quality(spark):
     everything = quality.train_quality_model(docs, labels.where("quality > 5"))
     assert quality.score_quality(docs, everything).where("score < 0.99").isEmpty()
 
+
 def test_quality_sample_is_read_in_parallel(spark):
     docs = spark.range(0, 40, 1, 4).selectExpr("id as doc_id", "concat('text ', id) as text")
     labels = spark.range(0, 40, 1, 1).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
@@ -238,7 +238,6 @@ def test_quality_sample_is_read_in_parallel(spark):
     assert max(info.numTasks for s in stages if (info := tracker.getStageInfo(s))) == 4
 
 
-
 def test_empty_tables(spark, docs):
     none, folder = docs.where("doc_id < 0"), run_folder(spark, "test_empty")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
@@ -259,6 +258,9 @@ def test_missing_ids(spark):
     rows = spark.createDataFrame([(None, BASE), (5, BASE), (5, BASE), (None, PASSAGE)], "doc_id long, text string")
     cut = repeated_passages.remove_repeated_passages(rows).groupBy("doc_id").agg(F.sum("n_removed").alias("n")).collect()
     assert {r.doc_id: r.n for r in cut} == {None: len(BASE.encode()), 5: 0}
-    assert near_duplicates.near_duplicate_groups(rows).count() == 4
+    more = rows.union(spark.createDataFrame([(7, BASE), (9, changed(BASE, [50]))], rows.schema))
+    groups = near_duplicates.near_duplicate_groups(more).select("doc_id", "component_id", "kept").collect()
+    assert sorted(map(tuple, groups), key=str) == \
+        [(5, 5, True), (5, 5, True), (7, 5, False), (9, 5, False), (None, None, True), (None, None, True)]
     assert packing.pack_documents(rows, packing.tokenizer_file("word_bpe_49k.json"), 2).select("doc_id").distinct().count() == 2
     assert fingerprints.compare_with_edits(rows).count() == 4
