@@ -16,6 +16,8 @@ from subscope.llm.near_duplicates import near_duplicate_groups
 from subscope.llm.packing import pack_documents, tokenizer_file
 from subscope.llm.quality import ACCEPTED, score_quality, train_quality_model
 from subscope.llm.repeated_passages import remove_repeated_passages
+from subscope.llm.repeated_runs import remove_repeated_runs
+from subscope.llm.resampling import draw_for_target
 from subscope.llm.token_files import read_token_files, write_token_files
 from subscope.llm.url_filter import Rule, judge_urls
 from subscope.llm.warc import read_archives, write_archives
@@ -97,3 +99,15 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of earlier ones."""
     found = remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without word sequences that stand anywhere else too."""
+    found = remove_repeated_runs(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the longer documents so that their words resemble those of the benchmark."""
+    drawn = draw_for_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"), seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -15,7 +15,9 @@ import pyarrow.compute as pc
 
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
+#: Bytes that are hashed at a time, and the most powers that are kept for the next call.
+_HASH_BYTES, _KEPT_POWERS = 1 << 17, 1 << 18
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -60,24 +62,35 @@ def byte_codes(fold_case: bool) -> np.ndarray:
 
 
 def _power(base: np.uint64, count: int) -> np.ndarray:
-    """base ** 0, 1, 2 ... modulo 2 ** 64, kept for the next batch."""
+    """base ** 0, 1, 2 ... modulo 2 ** 64."""
     have = _powers.get(int(base))
     if have is None or len(have) < count:
-        steps = np.full(max(count, _SLICE_BYTES + 1), base, np.uint64)
+        steps = np.full(max(count, _KEPT_POWERS), base, np.uint64)
         steps[0] = 1
-        have = _powers[int(base)] = np.cumprod(steps)
+        have = np.cumprod(steps)
+        if len(have) == _KEPT_POWERS:
+            _powers[int(base)] = have
     return have[:count]
 
 
 def hash_spans(data: np.ndarray, codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes from each start to its end, wherever they stand.
+    """A 64-bit hash of the symbols from each start to its end, wherever they stand; starts must ascend.
 
-    It is a polynomial in the bytes' codes, taken from running sums, so its cost
-    does not depend on lengths.
+    It is a polynomial in the symbols' codes, taken from running sums, so its
+    cost does not depend on lengths.  The sums are made for one stretch of data
+    at a time, so memory does not grow with it.
     """
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * _power(_RADIX, len(data)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power(_INVERSE, len(data) + 1)[start])
+    found, first = np.empty(len(start), np.uint64), 0
+    while first < len(start):
+        base = int(start[first])
+        last = int(np.searchsorted(start, base + _HASH_BYTES))
+        begin, stop = start[first:last] - base, end[first:last] - base
+        size = int(stop.max())
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(codes[data[base:base + size]] * _power(_RADIX, size), out=sums[1:])
+        found[first:last] = (sums[stop] - sums[begin]) * _power(_INVERSE, size + 1)[begin]
+        first = last
+    return mix(found)
 
 
 class Words(NamedTuple):
