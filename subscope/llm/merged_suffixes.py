@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Symbols that a shard's transform covers; bounds the memory for its sorting.
-_SHARD = 1 << 20
+#: Symbols that a shard's transform covers; a sort of this size stays in the processor's cache.
+_SHARD = 1 << 18
 _STEP = 8
 
 

@@ -31,13 +31,17 @@ _DIMENSIONS, _EPOCHS, _RATE = 8, 4, 2.0
 _IS_WORD = np.arange(256) > 32
 
 
-def _features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Series of hash buckets over a batch of texts, each with the first entry of every text."""
+def _features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Series of hash buckets over a batch of texts, each with the first entry of every text.
+
+    They come one at a time, so that only one is held.
+    """
     words = find_words(data, offsets, _IS_WORD, byte_codes(fold_case=False))
     word = (words.hash >> np.uint64(64 - _BITS)).astype(np.int32)
     again = np.zeros(len(word), bool)
     again[1:] = (words.hash[1:] == words.hash[:-1]) & (words.text[1:] == words.text[:-1])
-    found = [(np.where(again, _BUCKETS - 1, word), words.first)]
+    yield np.where(again, _BUCKETS - 1, word), words.first
+    del words, word, again
     code, size = data.astype(np.uint32), 1
     for k, gram in enumerate(_GRAMS, 1):
         while size < gram:
@@ -48,8 +52,7 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, n
         np.add.at(inside, offsets[:-1], 1)
         np.add.at(inside, ends, -1)
         keep = np.cumsum(inside)[:len(bucket)] > 0
-        found.append((bucket[keep], np.r_[0, np.cumsum(ends - offsets[:-1])]))
-    return found
+        yield bucket[keep], np.r_[0, np.cumsum(ends - offsets[:-1])]
 
 
 def _train(features: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray) -> np.ndarray:
@@ -77,7 +80,7 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     features, good = [], []
     for batch in slices(batches, "text"):
         data, offsets = utf8(batch.column("text"))
-        series = _features(data, offsets)
+        series = list(_features(data, offsets))
         for i in range(batch.num_rows):
             ids = np.concatenate([x[at[i]:at[i + 1]] for x, at in series])
             buckets, counts = np.unique(ids, return_counts=True)

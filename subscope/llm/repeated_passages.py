@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subscope.llm.dealing import group_count, group_number
 from subscope.llm.merged_suffixes import repeated_groups
 from subscope.llm.textbytes import byte_codes, covered_runs, hash_spans, mix, utf8
 
@@ -32,8 +33,8 @@ PASSAGE_BYTES = 50
 _ANCHOR_BYTES = 16
 _CODES = byte_codes(fold_case=False)
 _RADIX = 0x9E3779B97F4A7C15
-#: Groups of documents, and buckets of strings, per shuffle partition.
-_PER_PARTITION = 2
+#: Text of a group of documents, and text per bucket of strings.
+_GROUP_BYTES = 2 << 20
 _LAST_ID = np.iinfo(np.int64).max
 _CHUNK = 1 << 18
 
@@ -257,10 +258,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     empty.  Rows with the same doc_id don't cut each other; rows without one
     count as later than all others.
     """
-    spark = docs.sparkSession
-    count = _PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = group_count(docs, _GROUP_BYTES)
     docs = docs.drop("docs", "n_bytes", "n_removed", "n_spans", "kept").withColumn("doc_id", F.col("doc_id").cast("long"))
-    dealt = docs.withColumn("docs", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+    dealt = docs.withColumn("docs", group_number(count))
     groups = dealt.groupBy("docs")
     common = groups.applyInArrow(_send_anchors(count), _ANCHORS).groupBy("bucket").applyInArrow(_find_common, _COMMON)
     pieces = groups.cogroup(common.groupBy("docs")).applyInArrow(_send_pieces(count), _PIECES)

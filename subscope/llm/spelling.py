@@ -26,7 +26,6 @@ from subscope.plans.workspace import persist_table, run_folder
 
 _RUN = re.compile("[A-Za-zÀ-ÿ]+")
 _BETWEEN = re.compile("[^A-Za-zÀ-ÿ]")
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 #: Characters of a text that are split into words at a time, and words that a task counts before it passes them on.
 _CHUNK, _HELD = 1 << 20, 1 << 18
 
@@ -37,7 +36,7 @@ def _runs(text: str) -> Iterator[list[str]]:
     while at < len(text):
         cut = _BETWEEN.search(text, at + _CHUNK)
         end = cut.start() if cut else len(text)
-        yield _RUN.findall(text[at:end].translate(_LOWER))
+        yield _RUN.findall(text[at:end].encode().lower().decode())
         at = end
 
 
@@ -68,13 +67,14 @@ def count_words(docs: DataFrame, min_letters: int = 7) -> DataFrame:
 
 def _neighbours(words: DataFrame) -> DataFrame:
     """For each word that has near words: their number, and the most frequent (ties: the smallest) with its count."""
+    turns = words.select("word", "n", F.explode(F.expr("sequence(0, length(word))")).alias("i"))
+    before, after = F.expr("concat('$', left(word, i))"), F.expr("substring(word, i + 1)")
     # A letter taken from a run of equal letters leaves the same word wherever it is taken;
     # only the run's first letter counts then.
-    rotations = F.expr("""flatten(transform(sequence(0, length(word)), i -> filter(array(
-        named_struct('prefix', concat(substring(word, i + 1), '$', left(word, i)), 'whole', true, 'first', false),
-        named_struct('prefix', concat(substring(word, i + 2), '$', left(word, i)), 'whole', false,
-                     'first', i = 0 or substring(word, i + 1, 1) <> substring(word, i, 1))), x -> x.whole or i < length(word))))""")
-    filed = words.select("word", "n", F.explode(rotations).alias("r")).select("word", "n", "r.*")
+    first = F.expr("i = 0 or substring(word, i + 1, 1) <> substring(word, i, 1)")
+    whole = turns.select(F.concat(after, before).alias("prefix"), "n", "word", F.lit(True).alias("whole"), F.lit(False).alias("first"))
+    cut = turns.where("i < length(word)").select(F.concat(F.expr("substring(word, i + 2)"), before), "n", "word", F.lit(False), first)
+    filed = whole.union(cut)
     groups = filed.groupBy("prefix").agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("rank"), "word", "whole", "first")))
                                          .alias("members")).where(F.size("members") > 1)
     near = F.expr("""filter(members, x -> x.word <> m.word and
