@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,21 @@ from subscope.llm.repeated_passages import remove_repeated_passages
 from subscope.plans.workspace import persist_table, run_folder
 
 
+def with_own_names(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``work`` makes of ``docs``, while all columns but doc_id and text have names that clash with nothing."""
+    aside = {c: c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)}
+    quoted = {c: f"`{c.replace('`', '``')}`" for c in docs.columns}
+    done = work(docs.select([F.col(quoted[c]).alias(aside[c]) for c in docs.columns]))
+    return done.select([F.col(aside[c]).alias(c) for c in docs.columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts.
 
     It learns from the unfiltered documents of the folder and their labels.
     """
     model = train_quality_model(table(spark, folder, "documents"), table(spark, folder, "labels").where(~held_out()))
-    return score_quality(docs, model).where(F.col("score") >= ACCEPTED).drop("score")
+    return with_own_names(docs, lambda x: score_quality(x, model).where(F.col("score") >= ACCEPTED))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,8 +41,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of earlier ones; those with nothing left go."""
-    cut = remove_repeated_passages(docs).where("n_removed = 0 or octet_length(kept) > 0").select(docs.columns)
-    return cut.withColumn("n_chars", F.char_length("text").cast("long"))
+    cut = with_own_names(docs, lambda x: remove_repeated_passages(x).where("n_removed = 0 or octet_length(kept) > 0"))
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
