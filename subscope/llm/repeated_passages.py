@@ -25,12 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subscope.llm.dealing import group_count, group_number
+from subscope.llm.dealing import cut_by, group_count, group_number, joined, to_table
 from subscope.llm.merged_suffixes import repeated_groups
 from subscope.llm.textbytes import byte_codes, covered_runs, hash_spans, mix, utf8
 
 PASSAGE_BYTES = 50
 _ANCHOR_BYTES = 16
+#: First bytes of a window that must stand elsewhere before it is searched for.
+_FIRST_BYTES = 32
 _CODES = byte_codes(fold_case=False)
 _RADIX = 0x9E3779B97F4A7C15
 #: Text of a group of documents, and text per bucket of strings.
@@ -39,13 +41,18 @@ _LAST_ID = np.iinfo(np.int64).max
 _CHUNK = 1 << 18
 
 
-def _rolling(data: np.ndarray) -> np.ndarray:
-    """Smallest 16-byte hash within each 50-byte window of ``data``."""
+def _strings(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every string of ``length`` bytes, a power of two."""
     value, size, radix = _CODES[data], 1, _RADIX
-    while size < _ANCHOR_BYTES:
+    while size < length:
         value = value[:-size] * np.uint64(radix) + value[size:]
         size, radix = 2 * size, radix * radix % 2**64
-    value = mix(value)
+    return mix(value)
+
+
+def _rolling(data: np.ndarray) -> np.ndarray:
+    """Smallest 16-byte hash within each 50-byte window of ``data``."""
+    value = _strings(data, _ANCHOR_BYTES)
     width, size = PASSAGE_BYTES - _ANCHOR_BYTES + 1, 1
     while 2 * size <= width:
         value, size = np.minimum(value[:-size], value[size:]), 2 * size
@@ -85,26 +92,9 @@ class _Group:
         return hash_spans(self.data, _CODES, self.start, self.start + self.windows + PASSAGE_BYTES - 1)
 
 
-def _rows(groups: np.ndarray, columns: list[np.ndarray]) -> list[tuple[int, list[bytes]]]:
-    """Columns cut by their (sorted) group number, as bytes."""
-    bounds = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True]) if len(groups) else np.zeros(1, np.int64)
-    return [(int(groups[a]), [c[a:b].tobytes() for c in columns]) for a, b in zip(bounds[:-1], bounds[1:])]
-
-
-def _joined(table: pa.Table, column: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
-
-
-def _table(schema: str, rows: list[tuple]) -> pa.Table:
-    kinds = {"long": pa.int64(), "binary": pa.binary()}
-    fields = [x.split() for x in schema.split(", ")]
-    columns = list(zip(*rows)) if rows else [()] * len(fields)
-    return pa.table({name: pa.array(c, kinds[kind]) for (name, kind), c in zip(fields, columns)})
-
-
 _ANCHORS = "bucket long, docs long, anchors binary, shared binary"
 _COMMON = "docs long, anchors binary"
-_PIECES = "bucket long, docs long, keys binary, first_ids binary, sizes binary, bytes binary"
+_PIECES = "bucket long, docs long, keys binary, first_ids binary, shared binary, sizes binary, bytes binary"
 _ANSWERS = "docs long, keys binary, runs binary, windows binary, first_ids binary"
 
 
@@ -115,27 +105,25 @@ def _send_anchors(buckets: int):
         order = np.argsort(group.anchor, kind="stable")
         anchor, doc = group.anchor[order], group.doc[order]
         if not len(anchor):
-            return _table(_ANCHORS, [])
+            return to_table(_ANCHORS, [])
         at = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
         last = np.r_[at[1:], len(anchor)] - 1
         anchor, shared = anchor[at], doc[at] != doc[last]
         bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        rows = _rows(bucket[order], [(anchor >> np.uint64(32)).astype(np.uint32)[order], shared[order]])
-        return _table(_ANCHORS, [(b, key[0].as_py(), *x) for b, x in rows])
+        rows = cut_by(bucket, (anchor >> np.uint64(32)).astype(np.uint32), shared)
+        return to_table(_ANCHORS, [(b, key[0].as_py(), *x) for b, x in rows])
     return send
 
 
 def _find_common(key: tuple, sent: pa.Table) -> pa.Table:
     """The anchors that several documents have, for each group that sent them."""
-    anchors, shared = _joined(sent, "anchors", "<u4"), _joined(sent, "shared", "?")
+    anchors, shared = joined(sent, "anchors", "<u4"), joined(sent, "shared", "?")
     sizes = [len(x) for x in sent.column("shared").to_pylist()]
     _, number, counts = np.unique(anchors, return_inverse=True, return_counts=True)
     common = (counts > 1) | (np.bincount(number, shared, len(counts)) > 0)
     keep, groups = common[number], np.repeat(sent.column("docs").to_numpy(), sizes)
-    order = np.argsort(groups[keep], kind="stable")
     full = anchors[keep].astype(np.uint64) << np.uint64(32) | np.uint64(key[0].as_py())
-    return _table(_COMMON, [(g, *x) for g, x in _rows(groups[keep][order], [full[order]])])
+    return to_table(_COMMON, [(g, *x) for g, x in cut_by(groups[keep], full)])
 
 
 def _common_pieces(docs: pa.Table, common: np.ndarray, buckets: int) -> tuple[_Group, np.ndarray]:
@@ -152,65 +140,86 @@ def _common_pieces(docs: pa.Table, common: np.ndarray, buckets: int) -> tuple[_G
 
 def _send_pieces(buckets: int):
     def send(key: tuple, docs: pa.Table, common: pa.Table) -> pa.Table:
-        """Distinct common pieces of a group, with the smallest doc_id that has each."""
-        group, bucket = _common_pieces(docs, _joined(common, "anchors", "<u8"), buckets)
+        """Distinct common pieces of a group, with the smallest doc_id that has each and whether others have it too."""
+        group, bucket = _common_pieces(docs, joined(common, "anchors", "<u8"), buckets)
         keys, ids = group.keys(), group.ids[group.doc]
         order = np.lexsort((ids, keys, bucket))
-        order = order[np.r_[True, keys[order][1:] != keys[order][:-1]]] if len(order) else order
+        at = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]]) if len(order) else np.empty(0, np.int64)
+        shared = np.diff(np.r_[at, len(order)]) > 1
+        order = order[at]
         start, size = group.start[order], group.windows[order] + PASSAGE_BYTES - 1
         rows, raw = [], group.data.tobytes()
         texts = np.array([raw[a:a + n] for a, n in zip(start.tolist(), size.tolist())] + [None], object)[:-1]
         bounds = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0, True]) if len(order) else np.zeros(1, np.int64)
         for a, b in zip(bounds[:-1], bounds[1:]):
             rows.append((int(bucket[order[a]]), key[0].as_py(), keys[order[a:b]].tobytes(), ids[order[a:b]].tobytes(),
-                         size[a:b].astype(np.uint32).tobytes(), b"".join(texts[a:b])))
-        return _table(_PIECES, rows)
+                         shared[a:b].tobytes(), size[a:b].astype(np.uint32).tobytes(), b"".join(texts[a:b])))
+        return to_table(_PIECES, rows)
     return send
 
 
+def _lay_out(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of ``data`` one after the other, as symbols from 1 with a zero behind each, and the ends of the zeros."""
+    end = np.cumsum(size + 1)
+    text = np.zeros(int(end[-1]), np.uint8)
+    place = np.arange(len(text) - len(size)) - np.repeat(np.cumsum(size) - size, size)
+    text[np.repeat(end - size - 1, size) + place] = data[np.repeat(begin, size) + place] + np.uint8(1)
+    return text, end
+
+
+def _places(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` places from each ``begin`` on."""
+    return np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
+
+
 def _answer(key: tuple, sent: pa.Table) -> pa.Table:
-    """For every piece sent: runs of windows with the smallest doc_id that has them."""
-    keys, ids = _joined(sent, "keys", "<u8"), _joined(sent, "first_ids", "<i8")
-    sizes, data = _joined(sent, "sizes", "<u4").astype(np.int64), _joined(sent, "bytes", "u1")
-    begin = np.cumsum(sizes) - sizes
-    _, one, number = np.unique(keys, return_index=True, return_inverse=True)
+    """For every piece sent that may hold repeats: runs of windows with the smallest doc_id that has them."""
+    keys, ids = joined(sent, "keys", "<u8"), joined(sent, "first_ids", "<i8")
+    sizes, data = joined(sent, "sizes", "<u4").astype(np.int64), joined(sent, "bytes", "u1")
+    _, one, number, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     first = np.full(len(one), _LAST_ID)
     np.minimum.at(first, number, ids)
-    size = sizes[one]
-    end = np.cumsum(size + 1)
-    at = end - size - 1
-    text = np.zeros(int(end[-1]), np.uint8)
-    place = np.arange(len(text) - len(one)) - np.repeat(np.cumsum(size) - size, size)
-    text[np.repeat(at, size) + place] = data[np.repeat(begin[one], size) + place] + np.uint8(1)
-    order, groups = repeated_groups(text, end, PASSAGE_BYTES)
+    size, begin = sizes[one], (np.cumsum(sizes) - sizes)[one]
+    # A piece that one document has needs no search if the first bytes of its windows stand nowhere else.
+    text, end = _lay_out(data, begin, size)
     windows = size - PASSAGE_BYTES + 1
+    _, string, times = np.unique(_strings(text, _FIRST_BYTES)[_places(end - size - 1, windows)], return_inverse=True, return_counts=True)
+    open_ = (count > 1) | (np.bincount(number, joined(sent, "shared", "?"), len(one)) > 0)
+    open_ |= np.add.reduceat(times[string] > 1, np.cumsum(windows) - windows) > 0
+    if not open_.any():
+        return to_table(_ANSWERS, [])
+    number = np.where(open_, np.cumsum(open_) - 1, -1)[number]
+    first, windows = first[open_], windows[open_]
+    text, end = _lay_out(data, begin[open_], size[open_])
+    at = np.r_[0, end[:-1]]
+    order, groups = repeated_groups(text, end, PASSAGE_BYTES)
     owner = np.full(len(text), _LAST_ID)
-    place = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-    window = np.repeat(at, windows) + place
+    window = _places(at, windows)
     owner[window] = np.repeat(first, windows)
     smallest = np.minimum.reduceat(owner[order], groups)
     owner[order] = np.repeat(smallest, np.diff(np.r_[groups, len(order)]))
-    owner = owner[window]
-    new = np.flatnonzero((place == 0) | np.r_[True, owner[1:] != owner[:-1]])
+    owner, piece = owner[window], np.repeat(np.arange(len(at)), windows)
+    new = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (piece[1:] != piece[:-1])])
     run_windows, run_owner = np.diff(np.r_[new, len(owner)]), owner[new]
-    runs = np.bincount(np.repeat(np.arange(len(one)), windows)[new], minlength=len(one))
+    runs = np.bincount(piece[new], minlength=len(at))
     run_at = np.cumsum(runs) - runs
     rows, done = [], 0
     for docs, blob in zip(sent.column("docs").to_pylist(), sent.column("keys").to_pylist()):
         mine = number[done:done + len(blob) // 8]
-        done += len(mine)
-        some = np.repeat(run_at[mine] - (np.cumsum(runs[mine]) - runs[mine]), runs[mine]) + np.arange(runs[mine].sum())
-        rows.append((docs, blob, runs[mine].astype(np.uint32).tobytes(), run_windows[some].astype(np.uint32).tobytes(),
+        asked = keys[done:done + len(mine)][mine >= 0]
+        done, mine = done + len(mine), mine[mine >= 0]
+        some = _places(run_at[mine], runs[mine])
+        rows.append((docs, asked.tobytes(), runs[mine].astype(np.uint32).tobytes(), run_windows[some].astype(np.uint32).tobytes(),
                      run_owner[some].tobytes()))
-    return _table(_ANSWERS, rows)
+    return to_table(_ANSWERS, rows)
 
 
 def _cut(buckets: int):
     def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
         """The documents of a group without the passages that earlier documents have."""
-        keys = _joined(answers, "keys", "<u8")
-        runs, windows = (_joined(answers, c, "<u4").astype(np.int64) for c in ("runs", "windows"))
-        owner, group = _joined(answers, "first_ids", "<i8"), _Group(docs)
+        keys = joined(answers, "keys", "<u8")
+        runs, windows = (joined(answers, c, "<u4").astype(np.int64) for c in ("runs", "windows"))
+        owner, group = joined(answers, "first_ids", "<i8"), _Group(docs)
         # Pieces without an answer are unique.
         order = np.argsort(keys, kind="stable")
         mine = group.keys()
@@ -219,7 +228,7 @@ def _cut(buckets: int):
         group.keep(some)
         piece = order[at[some]] if len(keys) else np.empty(0, np.int64)
         run_at, count = np.cumsum(runs) - runs, runs[piece]
-        run = np.repeat(run_at[piece] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        run = _places(run_at[piece], count)
         passed = np.cumsum(windows) - windows
         first = np.repeat(group.start - passed[run_at[piece]], count) + passed[run]
         doc = np.repeat(group.doc, count)
