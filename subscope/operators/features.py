@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subscope.functions.calendar import month_start
 from subscope.functions.ordering import latest_per_key
 from subscope.operators.economics import CUTOFF, PERIOD_DAYS
 
@@ -35,43 +36,67 @@ def _up_to(transactions: DataFrame, cutoff: date) -> DataFrame:
     return transactions.where(F.col("transaction_date") <= F.lit(cutoff))
 
 
-def behaviour_features(transactions: DataFrame, cutoff: date = CUTOFF,
-                       period_days: int = PERIOD_DAYS) -> DataFrame:
-    """Fourteen billing-behaviour aggregates per customer over rows dated on or before ``cutoff``.
+def _behaviour_state(period_days: int) -> dict[str, Column]:
+    """Aggregates over billing rows from which the behaviour features follow.
 
-    Distinct plan lengths and payment methods come from small per-customer
-    sets (both domains are a few hundred codes at most), which avoids the row
-    expansion that several ``count(distinct)`` aggregates would cause.
+    They can be merged, so the state of several months is the state of all their rows.
+    Distinct plan lengths and payment methods are kept as sets; both domains
+    are a few hundred codes at most, and several ``count(distinct)`` aggregates
+    would multiply the rows.
     """
     paid, days = F.col("actual_amount_paid"), F.col("payment_plan_days")
-    agg = _up_to(transactions, cutoff).groupBy("msno").agg(
-        F.count("*").alias("n_tx"),
-        F.min("transaction_date").alias("_first"),
-        F.max("transaction_date").alias("_last"),
-        F.avg(days).alias("avg_plan_days"),
-        F.avg(paid).alias("avg_paid"),
-        F.avg(F.col("plan_list_price") - paid).alias("avg_discount"),
-        F.collect_set(days).alias("_plans"),
-        F.collect_set("payment_method_id").alias("_methods"),
-        F.count_if(F.col("is_auto_renew")).alias("_auto"),
-        F.count_if(F.col("is_cancel")).alias("n_cancels"),
-        F.sum(paid).alias("total_paid"),
-        F.count_if(paid == 0).alias("n_promo_tx"),
-        F.avg(F.when(days > 0, paid.cast("double") * period_days / days)).alias("avg_monthly_value"))
-    c = F.lit(cutoff)
-    return agg.select(
-        "msno", F.col("n_tx").cast("long"),
-        F.datediff(c, "_first").cast("int").alias("tenure_days"),
-        F.datediff(c, "_last").cast("int").alias("recency_days"),
-        F.col("avg_plan_days").cast("double"), F.col("avg_paid").cast("double"),
-        F.col("avg_discount").cast("double"),
+    discount = F.col("plan_list_price") - paid
+    value = F.when(days > 0, paid.cast("double") * period_days / days)
+    return {
+        "n_tx": F.count("*"), "_first": F.min("transaction_date"), "_last": F.max("transaction_date"),
+        "_days": F.sum(days), "_days_known": F.count(days), "total_paid": F.sum(paid), "_paid_known": F.count(paid),
+        "_discount": F.sum(discount), "_discount_known": F.count(discount),
+        "_value": F.sum(value), "_value_known": F.count(value),
+        "_plans": F.collect_set(days), "_methods": F.collect_set("payment_method_id"),
+        "_auto": F.count_if(F.col("is_auto_renew")), "n_cancels": F.count_if(F.col("is_cancel")),
+        "n_promo_tx": F.count_if(paid == 0)}
+
+
+def _behaviour_columns(cutoff: Column) -> list[Column]:
+    """The behaviour features from their state at ``cutoff``."""
+    mean = lambda name: F.try_divide(name, name + "_known").cast("double")
+    return [
+        F.col("n_tx").cast("long"),
+        F.datediff(cutoff, "_first").cast("int").alias("tenure_days"),
+        F.datediff(cutoff, "_last").cast("int").alias("recency_days"),
+        mean("_days").alias("avg_plan_days"),
+        F.try_divide("total_paid", "_paid_known").cast("double").alias("avg_paid"),
+        mean("_discount").alias("avg_discount"),
         F.size("_plans").cast("long").alias("n_distinct_plans"),
         F.size("_methods").cast("long").alias("n_payment_methods"),
         (F.col("_auto") / F.col("n_tx")).cast("double").alias("auto_renew_share"),
         F.col("n_cancels").cast("long"),
         F.when(F.col("n_cancels") > 0, 1).otherwise(0).cast("int").alias("ever_cancelled"),
         F.col("total_paid").cast("long"), F.col("n_promo_tx").cast("long"),
-        F.col("avg_monthly_value").cast("double"))
+        mean("_value").alias("avg_monthly_value")]
+
+
+def behaviour_features(transactions: DataFrame, cutoff: date = CUTOFF,
+                       period_days: int = PERIOD_DAYS) -> DataFrame:
+    """Fourteen billing-behaviour aggregates per customer over rows dated on or before ``cutoff``."""
+    state = [c.alias(name) for name, c in _behaviour_state(period_days).items()]
+    return _up_to(transactions, cutoff).groupBy("msno").agg(*state).select("msno", *_behaviour_columns(F.lit(cutoff)))
+
+
+#: What makes a billing row the latest of its customer; NULL is lowest.
+_LATEST = ["transaction_date", "membership_expire_date", "payment_plan_days", "actual_amount_paid",
+           "is_auto_renew", "is_cancel", "payment_method_id"]
+
+
+def _last_columns(cutoff: Column, row: str = "") -> list[Column]:
+    """The features of the latest billing row, whose columns stand under the prefix ``row``."""
+    return [
+        F.col(row + "payment_plan_days").alias("last_plan_days"),
+        F.col(row + "actual_amount_paid").alias("last_paid"),
+        F.col(row + "is_auto_renew").cast("int").alias("last_auto_renew"),
+        F.col(row + "is_cancel").cast("int").alias("last_is_cancel"),
+        F.col(row + "payment_method_id").alias("last_payment_method"),
+        F.datediff(row + "membership_expire_date", cutoff).cast("int").alias("days_to_expiry")]
 
 
 def last_transaction_features(transactions: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
@@ -80,17 +105,8 @@ def last_transaction_features(transactions: DataFrame, cutoff: date = CUTOFF) ->
     Latest means greatest (date, expiry, plan days, paid, auto-renew, cancel,
     method), NULL lowest.  ``days_to_expiry`` is negative for a lapsed plan.
     """
-    order = ["transaction_date", "membership_expire_date", "payment_plan_days", "actual_amount_paid",
-             "is_auto_renew", "is_cancel", "payment_method_id"]
-    last = latest_per_key(_up_to(transactions, cutoff), ["msno"], order)
-    return last.select(
-        "msno",
-        F.col("payment_plan_days").alias("last_plan_days"),
-        F.col("actual_amount_paid").alias("last_paid"),
-        F.col("is_auto_renew").cast("int").alias("last_auto_renew"),
-        F.col("is_cancel").cast("int").alias("last_is_cancel"),
-        F.col("payment_method_id").alias("last_payment_method"),
-        F.datediff("membership_expire_date", F.lit(cutoff)).cast("int").alias("days_to_expiry"))
+    last = latest_per_key(_up_to(transactions, cutoff), ["msno"], _LATEST)
+    return last.select("msno", *_last_columns(F.lit(cutoff)))
 
 
 def customer_features(customers: DataFrame, transactions: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
@@ -166,3 +182,59 @@ def derive_churn_labels(transactions: DataFrame, window: tuple[date, date] = LAB
         "msno", "window_expiry",
         F.when(deadline > F.lit(data_end), F.lit(None).cast("boolean"))
         .otherwise(~F.coalesce(F.col("_renewed"), F.lit(False))).alias("is_churn"))
+
+
+PANEL_COLUMNS = ["as_of_date", "msno", "window_expiry", "is_churn", *PROFILE_COLUMNS[1:], "account_age_days",
+                 *BEHAVIOUR_COLUMNS, *LAST_COLUMNS]
+
+
+def next_month_labels(transactions: DataFrame, cutoffs: list[date], grace_days: int = GRACE_DAYS,
+                      data_end: date = DATA_END) -> DataFrame:
+    """:func:`derive_churn_labels` for the calendar month after each of ``cutoffs`` (month ends), in one pass.
+
+    Columns: as_of_date (the cutoff), msno, window_expiry, is_churn.  Whether a
+    customer renewed in time is read off the latest expiry bought by the end of
+    the grace period: a running maximum over the customer's purchase days, which
+    are at most one row per calendar day however busy the account is.
+    """
+    valid = transactions.where(F.col("plan_days_valid") & F.col("expire_date_valid"))
+    expiry = F.col("membership_expire_date")
+    asked = (valid.withColumn("as_of_date", F.date_sub(month_start(expiry), 1)).where(F.col("as_of_date").isin(cutoffs))
+             .groupBy("as_of_date", "msno").agg(F.max(expiry).alias("window_expiry"))
+             .withColumn("_day", F.date_add("window_expiry", grace_days)))
+    bought = valid.groupBy("msno", F.col("transaction_date").alias("_day")).agg(F.max(expiry).alias("_reach"))
+    reach = F.max("_reach").over(Window.partitionBy("msno").orderBy("_day"))
+    answered = bought.unionByName(asked, allowMissingColumns=True).withColumn("_reach", reach).where("as_of_date is not null")
+    return answered.select("as_of_date", "msno", "window_expiry",
+                           F.when(F.col("_day") <= F.lit(data_end), ~F.coalesce(F.col("_reach") > F.col("window_expiry"), F.lit(False)))
+                           .alias("is_churn"))
+
+
+def training_panel(transactions: DataFrame, members: DataFrame, cutoffs: list[date], grace_days: int = GRACE_DAYS,
+                   data_end: date = DATA_END, period_days: int = PERIOD_DAYS) -> DataFrame:
+    """Features at each of ``cutoffs`` (month ends) with the churn outcome of the month after it.
+
+    One row per cutoff and customer who has billing rows by then and a
+    membership that expires in the next month.  ``members`` are clean profiles.
+
+    The billing rows are read once for all cutoffs: each customer's rows are
+    aggregated per month, and the months are merged forward, so a cutoff sees
+    exactly the rows dated on or before it.
+    """
+    if wrong := [c for c in cutoffs if (c + timedelta(days=1)).day != 1]:
+        raise ValueError(f"cutoffs must be month ends: {wrong}")
+    state = _behaviour_state(period_days) | {"_row": F.max(F.struct(*_LATEST))}
+    months = transactions.groupBy("msno", month_start("transaction_date").alias("_month")) \
+        .agg(*[c.alias(name) for name, c in state.items()])
+    asked = next_month_labels(transactions, cutoffs, grace_days, data_end).withColumn("_month", month_start("as_of_date"))
+    merge = {"_first": F.min, "_last": F.max, "_row": F.max, "_plans": F.collect_list, "_methods": F.collect_list}
+    so_far = Window.partitionBy("msno").orderBy("_month")
+    merged = months.unionByName(asked, allowMissingColumns=True).select(
+        "as_of_date", "msno", "window_expiry", "is_churn", *[merge.get(name, F.sum)(name).over(so_far).alias(name) for name in state])
+    merged = merged.where("as_of_date is not null and n_tx > 0").withColumns(
+        {name: F.array_distinct(F.flatten(name)) for name in ("_plans", "_methods")})
+    cutoff = F.col("as_of_date")
+    return merged.join(members, "msno", "left").select(
+        "as_of_date", "msno", "window_expiry", "is_churn", *PROFILE_COLUMNS[1:],
+        F.datediff(cutoff, "registration_date").cast("int").alias("account_age_days"),
+        *_behaviour_columns(cutoff), *_last_columns(cutoff, "_row.")).select(*PANEL_COLUMNS)

@@ -185,7 +185,9 @@ def forest_probability(model: RandomForestClassificationModel, encoded: DataFram
                        keep=("msno", "label")) -> DataFrame:
     """Uncalibrated churn probability of each encoded row (``forest_prob``)."""
     scored = model.transform(encoded)
-    return scored.select(*keep, vector_to_array("probability")[1].cast("double").alias("forest_prob"))
+    # A forest that only saw customers who stayed knows no second class.
+    churned = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    return scored.select(*keep, churned.cast("double").alias("forest_prob"))
 
 
 def fit_isotonic(calibration: DataFrame) -> IsotonicRegressionModel:

@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 
 from subscope.operators import (approx, cleaning, economics, features, kpis, marts, model, profiling,
                                 timeseries)
-from subscope.plans import jobs
+from subscope.plans import jobs, model_jobs
 from subscope.plans.workspace import persist_table, run_folder
+from subscope.sources.models import save_model
 from subscope.sources.sinks import write_snapshot_history
 from subscope.sources.tables import read_raw, read_table
 
 CUTOFF = economics.CUTOFF
 RUN_AT = datetime(2017, 3, 1, 0, 0, 0)
 BACKFILL_RANGE = (date(2015, 1, 31), date(2017, 2, 28))
+NEXT_CUTOFF = date(2017, 3, 31)
+PANEL_RANGE = (date(2015, 1, 31), date(2017, 1, 31))
+BACKTEST_RANGE = (date(2016, 8, 31), date(2017, 1, 31))
 TEST_CAC = 500.0
 SLICE_SEGMENT = "city"
 
@@ -438,6 +442,35 @@ def calibration_table_model(spark, data_dir):
     return marts.calibration_table(_trained(Workload(spark, data_dir)).test_scores)
 
 
+def monthly_rescoring(spark, data_dir):
+    """Save the churn model of the cutoff, load it and score the next month end with it."""
+    folder, w = run_folder(spark, "rescoring"), Workload(spark, data_dir)
+    save_model(spark, w.fitted, os.path.join(folder, "model"))
+    later = features.customer_features(w.customers, w.transactions, NEXT_CUTOFF)
+    return model_jobs.rescore_customers(os.path.join(folder, "model"), later, w.stored_features, os.path.join(folder, "scores"))
+
+
+def build_training_panel(spark, data_dir):
+    """Features and outcomes of every month end."""
+    w = Workload(spark, data_dir)
+    return model_jobs.build_training_panel(w.transactions, cleaning.clean_members(w.raw.members), jobs.month_ends(*PANEL_RANGE),
+                                           run_folder(spark, "panel"))
+
+
+def backtest_churn_model(spark, data_dir):
+    """Quality of models that were trained two months before the customers they score."""
+    return model_jobs.backtest_churn_model(build_training_panel(spark, data_dir), jobs.month_ends(*BACKTEST_RANGE),
+                                           run_folder(spark, "backtest"))
+
+
+def refresh_churn_dashboard(spark, data_dir):
+    """Retrain, score and publish all marts; one row per risk band of what was published."""
+    w = Workload(spark, data_dir).stored()
+    history = compute_metrics_snapshot(spark, data_dir)
+    return model_jobs.refresh_dashboard(w.customers, w.transactions, w.features, history, w.cutoff, w.run_at,
+                                        run_folder(spark, "refresh"), run_folder(spark, "dashboard"))
+
+
 # Scores and their evaluation (stand-in score).
 
 def risk_score(spark, data_dir):
@@ -505,11 +538,16 @@ def latest_metrics(spark, data_dir):
     return marts.latest_metrics(read_table(spark, data_dir, "metric_snapshots"))
 
 
-def export_bi_marts(spark, data_dir):
+def publish_standin_marts(spark, data_dir, folder):
+    """Write all marts, with the stand-in score, as CSV folders; returns the rows of each."""
     w = Workload(spark, data_dir).stored()
     history = compute_metrics_snapshot(spark, data_dir)
     by_name = jobs.reporting_marts(w.customers, w.transactions, w.features, w.scores, history, w.cutoff)
-    return jobs.export_bi_marts(by_name, run_folder(spark, "marts"))
+    return jobs.export_bi_marts(by_name, folder)
+
+
+def export_bi_marts(spark, data_dir):
+    return publish_standin_marts(spark, data_dir, run_folder(spark, "marts"))
 
 
 # Dashboard measures.
