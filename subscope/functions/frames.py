@@ -20,3 +20,13 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         stacked = stacked.unionByName(f, allowMissingColumns=True)
     return stacked.agg(*[F.max(c).alias(c) for c in names])
+
+
+def for_each_name(found: DataFrame, names: list[str], key: str = "column_name", **missing) -> DataFrame:
+    """``found`` with a row for every one of ``names``, also where its input had no rows.
+
+    ``missing`` gives the values of columns in rows that are added; others are NULL.
+    """
+    listed = found.sparkSession.createDataFrame([(name,) for name in names], f"{key} string")
+    return listed.join(found, key, "left").select(
+        key, *[F.coalesce(c, F.lit(missing[c])).alias(c) if c in missing else c for c in found.columns if c != key])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscope.functions.calendar import touched_months
+from subscope.functions.frames import for_each_name
 from subscope.operators.economics import PERIOD_DAYS, subscription_value
 from subscope.operators.model import NUMERIC_INPUTS
 from subscope.operators.timeseries import SERIES_FIRST, SERIES_LAST
@@ -47,7 +48,8 @@ def approx_feature_medians(fit_rows: DataFrame, columns=NUMERIC_INPUTS,
                            accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Approximate median, non-NULL count and missing flag of each numeric input over fit rows."""
     long = fit_rows.select(*columns).unpivot([], list(columns), "column_name", "value")
-    return long.groupBy("column_name").agg(
+    found = long.groupBy("column_name").agg(
         F.percentile_approx(F.col("value").cast("double"), 0.5, accuracy).cast("double").alias("approx_median"),
         F.count("value").cast("long").alias("non_null"),
         (F.count_if(F.col("value").isNull()) > 0).alias("has_missing"))
+    return for_each_name(found, list(columns), non_null=0, has_missing=False)

@@ -150,11 +150,10 @@ def high_risk_page(scores: DataFrame, features: DataFrame, min_score: int = 80,
     _check_range("min_score", min_score, *PAGE_BOUNDS["min_score"])
     _check_range("limit", limit, *PAGE_BOUNDS["limit"])
     _check_range("offset", offset, 0, None)
-    joined = scores.where(F.col("risk_score") >= min_score).join(features, "msno")
-    page = joined.orderBy(*rank_order())
-    if offset:
-        page = page.offset(offset)
-    return page.limit(limit).select(
+    # Only the ranking's head is joined; the rows before the page are cut off last.
+    head = scores.where(F.col("risk_score") >= min_score).orderBy(*rank_order()).limit(offset + limit)
+    page = head.join(features, "msno").orderBy(*rank_order())
+    return (page.offset(offset) if offset else page).select(
         "msno", "risk_score", "churn_prob", "gender", "city", "days_to_expiry", "auto_renew_share",
         F.col("is_churn").alias("actual_is_churn"))
 

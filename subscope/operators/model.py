@@ -25,7 +25,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscope.functions.frames import side_by_side
+from subscope.functions.frames import for_each_name, side_by_side
 from subscope.functions.ordering import exact_medians, running_totals, unit_interval_bucket
 from subscope.operators.marts import score_from_probability
 
@@ -102,8 +102,9 @@ def impute_median(fit_rows: DataFrame, columns=NUMERIC_INPUTS) -> DataFrame:
     long = fit_rows.select(*columns).unpivot([], list(columns), "column_name", "value")
     missing = long.groupBy("column_name").agg(F.count_if(F.col("value").isNull()).alias("_nulls"))
     medians = exact_medians(long, "column_name", "value")
-    return (missing.join(medians, "column_name", "left")
-            .select("column_name", F.col("median").cast("double"), (F.col("_nulls") > 0).alias("has_missing")))
+    found = missing.join(medians, "column_name", "left") \
+        .select("column_name", F.col("median").cast("double"), (F.col("_nulls") > 0).alias("has_missing"))
+    return for_each_name(found, list(columns), has_missing=False)
 
 
 def encode_categories(fit_rows: DataFrame, min_count: int = MIN_LEVEL_COUNT,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.functions.calendar import month_start
+from subscope.functions.frames import for_each_name
 from subscope.functions.parsing import SIGNED_DIGITS, strict_int
 from subscope.operators.cleaning import AGE_RANGE, CANONICAL_LABEL_FILE, customer_universe
 from subscope.sources.tables import BILLING_COLUMNS
@@ -44,6 +45,7 @@ def profile_columns(df: DataFrame, columns=None) -> DataFrame:
         F.count_if(is_int).cast("long").alias("integer_values"),
         F.count_if(is_int & as_long.isNull()).alias("_too_big"),
         F.min(as_long).alias("_min"), F.max(as_long).alias("_max"))
+    agg = for_each_name(agg, columns, rows=0, missing=0, distinct_values=0, integer_values=0)
     fits = F.col("_too_big") == 0
     return agg.select(
         "column_name", "rows", "missing", _share(F.col("missing"), F.col("rows")).alias("missing_share"),

@@ -32,21 +32,21 @@ class CleanTables:
 
 
 def clean_billing_job(raw: RawTables, out_dir: str) -> CleanTables:
-    """Build and write the customer and transaction tables, then check them.
+    """Build the customer and transaction tables, check them, and publish them to ``out_dir``.
 
-    The key checks run first and stop the job before the tables are written;
-    the six post-build checks then run on the written tables and stop it if
-    any fails.  The check table (with the informational counts) is returned.
+    They are built once, into a folder of their own, where the key checks and
+    the six post-build checks read them.  A failed check stops the job with
+    nothing published.  The check table (with the informational counts) is returned.
     """
-    customers = cleaning.build_customers(raw.transactions, raw.members, raw.labels)
-    transactions = cleaning.clean_transactions(raw.transactions)
+    unchecked = os.path.join(out_dir, "unchecked")
+    customers = persist_table(cleaning.build_customers(raw.transactions, raw.members, raw.labels), f"{unchecked}/customers")
+    transactions = persist_table(cleaning.clean_transactions(raw.transactions), f"{unchecked}/transactions")
     cleaning.require_passed(cleaning.check_keys(customers, transactions))
-    customers = persist_table(customers, os.path.join(out_dir, "customers"))
-    transactions = persist_table(transactions, os.path.join(out_dir, "transactions"))
     checks = cleaning.validate_clean(raw.transactions, customers, transactions)
     rows = cleaning.require_passed(checks)
-    spark = customers.sparkSession
-    return CleanTables(customers, transactions, spark.createDataFrame(rows, checks.schema))
+    customers, transactions = (persist_table(table, os.path.join(out_dir, name))
+                               for name, table in (("customers", customers), ("transactions", transactions)))
+    return CleanTables(customers, transactions, customers.sparkSession.createDataFrame(rows, checks.schema))
 
 
 def metrics_at(customers: DataFrame, transactions: DataFrame, cutoff: date) -> DataFrame:
