@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.functions.exact import mean_half_up, thirty_day_value
@@ -49,6 +49,32 @@ def active_subscriptions(values: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     return latest_per_key(live, ["msno"], ["transaction_date", "membership_expire_date", "monthly_value"])
 
 
+def renewal_timing(transactions: DataFrame) -> DataFrame:
+    """The plan in force the day before each billing day of a customer, and whether the customer renews early.
+
+    ``timing`` is ``first`` on the first billing day, ``renewal`` while a plan is
+    in force, else ``return``.  A plan is in force as in :func:`active_subscriptions`
+    at the day before, so a longer plan bought earlier counts once a newer one has ended.
+
+    Rows are first reduced to the best plan of each (customer, day), so what a
+    customer's window holds is bounded by the calendar, not by the account's billing.
+    """
+    days = transactions.select("msno", "transaction_date").distinct()
+    plan = F.struct(F.col("membership_expire_date").alias("plan_expiry"), "monthly_value")
+    plans = subscription_value(transactions).groupBy("msno", "transaction_date").agg(F.max(plan).alias("plan"))
+    by_day = Window.partitionBy("msno").orderBy("transaction_date")
+    bought = F.when(F.col("plan").isNotNull(), F.struct(F.col("transaction_date").alias("plan_start"), "plan.*"))
+    earlier = F.collect_list(bought).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    found = days.join(plans, ["msno", "transaction_date"], "left").select(
+        "msno", F.col("transaction_date").alias("billing_date"), F.lag("transaction_date").over(by_day).isNull().alias("is_first"),
+        earlier.alias("earlier"))
+    in_force = F.expr("try_element_at(filter(earlier, p -> p.plan_expiry >= billing_date), -1)")
+    return found.withColumn("plan", in_force).select(
+        "msno", "billing_date", "plan.plan_start", "plan.plan_expiry", "plan.monthly_value",
+        F.datediff("plan.plan_expiry", "billing_date").alias("days_left"),
+        F.when(F.col("is_first"), "first").when(F.col("plan").isNotNull(), "renewal").otherwise("return").alias("timing"))
+
+
 def mrr_snapshot(active: DataFrame) -> DataFrame:
     """Active customers, MRR (0 dp) and ARPU (2 dp) from the active book; 0, NULL, NULL when empty."""
     agg = active.agg(F.count("*").alias("n"), F.sum("monthly_value").alias("total"),

@@ -238,6 +238,10 @@ def active_subscriptions(spark, data_dir):
     return Workload(spark, data_dir).active
 
 
+def renewal_timing(spark, data_dir):
+    return economics.renewal_timing(Workload(spark, data_dir).transactions)
+
+
 def mrr_snapshot(spark, data_dir):
     return economics.mrr_snapshot(Workload(spark, data_dir).active)
 

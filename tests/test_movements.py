@@ -73,3 +73,20 @@ def test_every_level_of_the_date_rollup_adds_up(spark, sf0001):
             assert sum(r.rows for r in some) == total.rows
             assert sum(r.active_customers for r in some) == total.active_customers
             assert total.mrr is None or sum(r.mrr for r in some) == total.mrr
+
+
+def test_plan_in_force_equals_the_active_subscriptions_of_the_day_before(spark, sf0001):
+    w = queries.Workload(spark, sf0001)
+    found = economics.renewal_timing(w.transactions).cache()
+    assert found.count() == w.transactions.select("msno", "transaction_date").distinct().count()
+    assert found.where("days_left < 0").isEmpty()
+    first = {r.msno: r.day for r in w.transactions.groupBy("msno").agg(F.min("transaction_date").alias("day")).collect()}
+    assert {r.msno: r.billing_date for r in found.where("timing = 'first'").collect()} == first
+    for day in (dt.date(2015, 9, 1), dt.date(2016, 8, 31), dt.date(2017, 2, 15)):
+        active = {r.msno: (r.transaction_date, r.membership_expire_date, r.monthly_value)
+                  for r in economics.active_subscriptions(w.values, day - dt.timedelta(days=1)).collect()}
+        rows = found.where(F.col("billing_date") == F.lit(day)).collect()
+        assert rows
+        for r in rows:
+            assert (r.plan_start, r.plan_expiry, r.monthly_value) == active.get(r.msno, (None, None, None))
+            assert r.timing == ("first" if first[r.msno] == day else "renewal" if r.msno in active else "return")
