@@ -77,9 +77,13 @@ def renewal_timing(transactions: DataFrame) -> DataFrame:
 
 def mrr_snapshot(active: DataFrame) -> DataFrame:
     """Active customers, MRR (0 dp) and ARPU (2 dp) from the active book; 0, NULL, NULL when empty."""
-    agg = active.agg(F.count("*").alias("n"), F.sum("monthly_value").alias("total"),
-                     F.count("monthly_value").alias("valued"))
-    return agg.select(
+    return snapshot_of_totals(active.agg(F.count("*").alias("n"), F.sum("monthly_value").alias("total"),
+                                         F.count("monthly_value").alias("valued")))
+
+
+def snapshot_of_totals(totals: DataFrame) -> DataFrame:
+    """The MRR snapshot from customers (n), the sum of their monthly values (total) and how many have one (valued)."""
+    return totals.select(
         F.col("n").cast("long").alias("active_customers"),
         F.round("total", 0).cast("decimal(20,0)").alias("mrr"),
         mean_half_up("total", "valued", 4, 2, 20).alias("arpu"))

@@ -121,6 +121,23 @@ def label_conflicts(raw_train: DataFrame, first: str = EARLIER_LABEL_FILE,
     return agg.select("in_both", "conflicting", _share(F.col("conflicting"), F.col("in_both")).alias("conflict_share"))
 
 
+def audit_labels(raw_train: DataFrame, derived: DataFrame, source: str = EARLIER_LABEL_FILE) -> DataFrame:
+    """Accounts per combination of delivered label (one label file) and derived label (msno, is_churn).
+
+    Both are ``churned``, ``stayed``, ``unknown`` (no label given) or ``absent``
+    (the account is not on that side).  An account delivered with several labels
+    counts as churned if one of them says so.
+    """
+    def named(labels: DataFrame, churned, name: str) -> DataFrame:
+        flag = F.max(churned)
+        return labels.groupBy("msno").agg(F.when(flag, "churned").when(~flag, "stayed").otherwise("unknown").alias(name))
+
+    delivered = named(raw_train.where(F.col("_source_file") == source), F.col("is_churn") == "1", "delivered")
+    both = delivered.join(named(derived, F.col("is_churn"), "derived"), "msno", "full")
+    return (both.fillna("absent", ["delivered", "derived"]).groupBy("delivered", "derived")
+            .agg(F.count("*").cast("long").alias("accounts")))
+
+
 def key_coverage(raw_train: DataFrame, raw_transactions: DataFrame, raw_members: DataFrame,
                  source: str = CANONICAL_LABEL_FILE) -> DataFrame:
     """Canonically labelled accounts, and how many lack billing rows or a member row.

@@ -21,6 +21,7 @@ from subscope.operators import (approx, cleaning, economics, features, kpis, mar
                                 timeseries)
 from subscope.plans import jobs, model_jobs
 from subscope.plans.workspace import persist_table, run_folder
+from subscope.sources.delivery_profiles import read_profiles, store_profiles
 from subscope.sources.models import save_model
 from subscope.sources.sinks import write_snapshot_history
 from subscope.sources.tables import read_raw, read_table
@@ -164,6 +165,20 @@ def duplicate_profile(spark, data_dir):
     return profiling.profile_duplicates(read_raw(spark, data_dir).transactions)
 
 
+def audit_churn_labels(spark, data_dir):
+    """Where the derived churn labels agree with the delivered labels of the same window."""
+    w = Workload(spark, data_dir)
+    return profiling.audit_labels(w.raw.labels, features.derive_churn_labels(w.transactions))
+
+
+def profile_deliveries(spark, data_dir):
+    """Profile every delivered file once; the totals over files come from the stored profiles."""
+    store = run_folder(spark, "delivery_profiles")
+    for name in ("raw_transactions", "raw_members", "raw_train"):
+        store_profiles(read_table(spark, data_dir, name), name, store)
+    return read_profiles(spark, store)
+
+
 def label_rate_by_file(spark, data_dir):
     return profiling.label_rate_by_window(read_raw(spark, data_dir).labels)
 

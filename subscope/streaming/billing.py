@@ -21,25 +21,27 @@ and re-aggregates only the months a batch touches, so late rows update their
 own day.
 
 ``live_active_snapshot`` keeps each customer's current subscription at the
-cutoff as streaming aggregation state: a ``max`` of (purchase date, expiry,
-value), which duplicates and arrival order cannot change.  The MRR snapshot is
-derived from that state after each run.
+cutoff as streaming state: the greatest (purchase date, expiry, value), which
+duplicates and arrival order cannot change.  When it moves, only the difference
+is added to the totals, so a small batch costs in proportion to itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from subscope.functions.calendar import month_start
-from subscope.functions.ordering import latest_per_key
 from subscope.functions.parsing import strict_int, strict_yyyymmdd
 from subscope.operators.cleaning import CLEAN_BILLING_COLUMNS, TYPED_BILLING_COLUMNS, flag_transactions, \
     type_transactions
-from subscope.operators.economics import CUTOFF, mrr_snapshot, subscription_value
+from subscope.operators.economics import CUTOFF, active_subscriptions, snapshot_of_totals, subscription_value
 from subscope.sources.tables import RAW_TRANSACTIONS
 
 LATE_FILE = "transactions_v2.csv"
@@ -66,10 +68,15 @@ DAILY_TOTALS = T.StructType([
     T.StructField("amount_paid", T.LongType()), T.StructField("late_rows", T.LongType()),
     T.StructField("billing_month", T.DateType())])
 
-LIVE_STATE = T.StructType([
-    T.StructField("msno", T.StringType()), T.StructField("transaction_date", T.DateType()),
-    T.StructField("membership_expire_date", T.DateType()), T.StructField("monthly_value", T.DecimalType(18, 4)),
-    T.StructField("ingest_batch", T.LongType())])
+# A customer's current subscription: days since 1970 and the monthly value in 10**-4 units, compared left to right.
+_LIVE_ORDER = ["bought", "expires", "value_units"]
+_VALUE_DIGITS, _NO_VALUE = 4, -(1 << 63)
+
+LIVE_ROWS = T.StructType([T.StructField("msno", T.StringType()), *[T.StructField(c, T.LongType()) for c in _LIVE_ORDER],
+                          T.StructField("ingest_batch", T.LongType())])
+
+LIVE_TOTALS = T.StructType([*[T.StructField(c, T.DecimalType(28, 0)) for c in ("customers", "valued", "value_units")],
+                            T.StructField("ingest_batch", T.LongType())])
 
 
 def billing_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -173,26 +180,52 @@ def daily_billing_totals(spark: SparkSession, source: str, state: str, checkpoin
     return read_daily_totals(spark, totals_path)
 
 
+def _live_change(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Move a customer's current subscription forward and give what that changes in the totals."""
+    old = state.get if state.exists else None
+    new = max(row for batch in batches for row in batch[_LIVE_ORDER].itertuples(index=False, name=None))
+    if old is None or new > old:
+        state.update(new)
+        before, after = (_NO_VALUE if old is None else old[2]), new[2]
+        yield pd.DataFrame({"customers": [int(old is None)], "valued": [int(after != _NO_VALUE) - int(before != _NO_VALUE)],
+                            "value_units": [(after if after != _NO_VALUE else 0) - (before if before != _NO_VALUE else 0)]})
+
+
 def live_active_snapshot(spark: SparkSession, source: str, state: str, checkpoint: str,
                          cutoff: date = CUTOFF, files_per_batch: int | None = None) -> DataFrame:
-    """Active customers, MRR and ARPU at ``cutoff`` over every billing row seen so far."""
-    stream = billing_stream(spark, source, files_per_batch)
-    values = subscription_value(flag_transactions(type_transactions(stream)))
-    live = values.where((F.col("transaction_date") <= F.lit(cutoff))
-                        & (F.col("membership_expire_date") > F.lit(cutoff)))
-    current = live.groupBy("msno").agg(
-        F.max(F.struct("transaction_date", "membership_expire_date", "monthly_value")).alias("_cur"))
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select("msno", "_cur.*", F.lit(batch_id).cast("long").alias("ingest_batch"))
-        _write_batch(rows.select(*LIVE_STATE.fieldNames()), state, ["ingest_batch"])
-
-    _run(current, handle, checkpoint, output_mode="update")
+    """Active customers, MRR and ARPU at ``cutoff`` over every billing row seen so far.
+
+    A first stream reduces each batch to one row per customer, so a busy account
+    is merged before it is shuffled.  A second one compares those rows with the
+    customer's state and adds the differences to the totals.
+    """
+    latest, totals = state + "/latest", state + "/totals"
+
+    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
+        current = active_subscriptions(subscription_value(flag_transactions(type_transactions(batch))), cutoff)
+        units = (F.col("monthly_value") * 10**_VALUE_DIGITS).cast("long")
+        rows = current.select("msno", F.unix_date("transaction_date").cast("long").alias("bought"),
+                              F.unix_date("membership_expire_date").cast("long").alias("expires"),
+                              F.coalesce(units, F.lit(_NO_VALUE)).alias("value_units"), F.lit(batch_id).cast("long").alias("ingest_batch"))
+        _write_batch(rows, latest, ["ingest_batch"])
+
+    def add_changes(changes: DataFrame, batch_id: int) -> None:
+        sums = changes.agg(*[F.coalesce(F.sum(F.col(c).cast("decimal(28,0)")), F.lit(0)).cast("decimal(28,0)").alias(c)
+                             for c in ("customers", "valued", "value_units")])
+        _write_batch(sums.withColumn("ingest_batch", F.lit(batch_id).cast("long")), totals, ["ingest_batch"])
+
+    _run(billing_stream(spark, source, files_per_batch), reduce_batch, checkpoint + "/latest")
+    if _exists(spark, latest):
+        changes = spark.readStream.schema(LIVE_ROWS).parquet(latest).groupBy("msno").applyInPandasWithState(
+            _live_change, "customers long, valued long, value_units long", "bought long, expires long, value_units long",
+            "update", GroupStateTimeout.NoTimeout)
+        _run(changes, add_changes, checkpoint + "/totals", output_mode="update")
     return read_live_snapshot(spark, state)
 
 
 def read_live_snapshot(spark: SparkSession, state: str) -> DataFrame:
-    """The MRR snapshot from the per-customer state written so far."""
-    seen = _read(spark, state, LIVE_STATE)
-    latest = latest_per_key(seen, ["msno"], ["transaction_date", "membership_expire_date", "monthly_value"])
-    return mrr_snapshot(latest)
+    """The MRR snapshot from the totals, which hold one row per batch."""
+    sums = _read(spark, state + "/totals", LIVE_TOTALS).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("customers", "valued", "value_units")])
+    total = (F.col("value_units").cast("decimal(28,0)") / 10**_VALUE_DIGITS).cast(f"decimal(28,{_VALUE_DIGITS})")
+    return snapshot_of_totals(sums.select(F.col("customers").cast("long").alias("n"), F.when(F.col("valued") > 0, total).alias("total"),
+                                          F.col("valued").cast("long").alias("valued")))
