@@ -1,6 +1,7 @@
 """Document fingerprints from closed syncmers, in DataFrame operations only.
 
-A text is a series of words.  Four neighbouring words are chosen as an anchor if
+A text is a series of words; a run of more than 32 bytes without white space, as in
+Japanese or encoded text, counts as a series of characters instead.  Four neighbouring words are chosen as an anchor if
 the smallest hash of two neighbouring words among them is that of the first or
 the last two.  The choice depends on nothing outside the four words, so common
 passages give common anchors wherever they stand.
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_WORD_BYTES = 32
+
 
 def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
     """``docs`` with the anchors of column ``text`` in order, as 32-bit hashes, in column ``name``.
@@ -19,7 +22,11 @@ def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
     whole.  Every step is a column of its own, so that none is computed twice.
     """
     words, pairs, found = (F.col(f"{name}_{x}") for x in ("words", "pairs", "found"))
-    docs = docs.withColumn(f"{name}_words", F.transform(F.split(text, "\\s+"), lambda w: F.xxhash64(w)))
+    docs = docs.withColumn(f"{name}_words", F.split(text, "\\s+"))
+    long = lambda w: F.octet_length(w) > _WORD_BYTES
+    characters = F.flatten(F.transform(words, lambda w: F.when(long(w), F.split(w, "")).otherwise(F.array(w))))
+    docs = docs.withColumn(f"{name}_words", F.when(F.exists(words, long), characters).otherwise(words))
+    docs = docs.withColumn(f"{name}_words", F.transform(words, lambda w: F.xxhash64(w)))
     docs = docs.withColumn(f"{name}_pairs", F.transform(
         F.slice(words, 1, F.size(words) - 1), lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
     docs = docs.withColumn(f"{name}_found", F.array_compact(F.transform(
@@ -37,25 +44,27 @@ def likeness(one: F.Column, two: F.Column) -> F.Column:
 def with_next_document(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with its anchors, and text and anchors of the next document by descending doc_id.
 
-    After the last comes the first.  Ids are cut into ranges of equal width; the
-    largest document of each range is also sent to the range above, so that
-    neighbours are found within ranges and texts are shuffled once.
+    After the last comes the first; rows without an id have no next document.
+    Ids are cut into ranges of about equally many documents; the largest document
+    of each range is also sent to the range above, so that neighbours are found
+    within ranges and texts are shuffled once.
     """
-    spark = docs.sparkSession
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    width = ((high or 0) - (low or 0)) // ranges + 1
-    docs = docs.withColumn("range", F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(-1)))
-    tops = docs.groupBy("range").agg(F.max("doc_id").alias("doc_id"))
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 100 * ranges)).first()[0] or []))
+    reached = F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda b: b < F.col("doc_id")))
+    docs = docs.withColumn("range", F.when(F.col("doc_id").isNotNull(), reached).otherwise(-1))
+    tops = docs.where("doc_id is not null").groupBy("range").agg(F.max("doc_id").alias("doc_id"))
     order = Window.orderBy("range")
-    above = F.coalesce(F.lead("range").over(order), F.first("range").over(order))
-    tops = tops.select("doc_id", above.alias("above")).where("doc_id is not null")
+    tops = tops.select("doc_id", F.coalesce(F.lead("range").over(order), F.first("range").over(order.rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing))).alias("above"))
     # One row per range.
     copies = docs.join(F.broadcast(tops), "doc_id").select("doc_id", "text", F.col("above").alias("range"), F.lit(True).alias("copy"))
     rows = docs.select("doc_id", "text", "range", F.lit(False).alias("copy")).unionByName(copies)
     rows = with_anchors(rows.repartition("range"), "text", "anchors")
     order = Window.partitionBy("range").orderBy("copy", F.desc_nulls_last("doc_id"))
-    return (rows.withColumn("next_text", F.lead("text").over(order)).withColumn("next_anchors", F.lead("anchors").over(order))
+    following = lambda c: F.when(F.col("doc_id").isNotNull(), F.lead(c).over(order))
+    return (rows.withColumn("next_text", following("text")).withColumn("next_anchors", following("anchors"))
             .where("not copy").drop("copy", "range"))
 
 

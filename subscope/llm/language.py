@@ -2,8 +2,9 @@
 
 Each language has a probability for every piece of a fixed public vocabulary.
 The probability of a word sums over all ways to cut it into pieces, by a forward
-pass along its bytes.  Distinct words of a batch are passed once, all at the
-same time; a text's score is the sum over its words.
+pass along its bytes.  Distinct words of a batch are passed once, many at the
+same time; a text's score is the sum over its words.  Words of any length are
+passed whole, and pieces are found by walking a trie of the vocabulary.
 """
 
 from __future__ import annotations
@@ -21,89 +22,148 @@ from pyspark.sql import functions as F
 from subscope.llm.textbytes import byte_codes, find_words, slices, utf8
 
 UNDETERMINED = "und"
-#: Pieces of more bytes are not used; longer words are passed in parts.
-_PIECE_BYTES, _WORD_BYTES = 8, 32
 _SMOOTHING = 0.5
+#: Words times languages that are passed at a time, piece positions counted at a time, and steps between rescalings.
+_PASSED, _COUNTED, _RESCALED = 1 << 17, 1 << 20, 16
 
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[np.r_[97:123, 128:256]] = True
 _CODES = byte_codes(fold_case=False)
-_MASKS = [np.uint64((1 << 8 * n) - 1) for n in range(1, _PIECE_BYTES)] + [np.uint64(2**64 - 1)]
+
+
+class Vocabulary(NamedTuple):
+    """Pieces as a trie: sorted (node, byte) keys, the node each leads to, and the piece that ends at each node or -1."""
+
+    edges: np.ndarray
+    targets: np.ndarray
+    piece: np.ndarray
+    count: int
+    longest: int
 
 
 class LanguageModel(NamedTuple):
-    """Sorted piece keys, languages, and piece probabilities by piece and language."""
+    """Pieces, languages, and piece probabilities by piece and language."""
 
-    pieces: np.ndarray
+    vocabulary: Vocabulary
     languages: list[str]
     probabilities: np.ndarray
 
 
-def vocabulary(path: str) -> np.ndarray:
-    """Sorted keys of a sentencepiece model's pieces, and of every single byte."""
+def vocabulary(path: str) -> Vocabulary:
+    """The pieces of a sentencepiece model that lower-case text can hold, and every single byte."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    pieces = {bytes([b]) for b in range(1, 256)}
-    for i in range(model.get_piece_size()):
-        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
-            pieces.add(model.id_to_piece(i).replace("▁", " ").encode())
-    return np.sort(np.array([int.from_bytes(x, "little") for x in pieces if len(x) <= _PIECE_BYTES], np.uint64))
+    texts = [model.id_to_piece(i).replace("▁", " ") for i in range(model.get_piece_size())
+             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    return piece_trie({bytes([b]) for b in range(256)} | {x.encode() for x in texts if x == x.lower()})
+
+
+def piece_trie(pieces: set[bytes]) -> Vocabulary:
+    """The trie of ``pieces``, which are numbered in byte order."""
+    nodes, ordered = {b"": 0}, sorted(pieces)
+    for piece in ordered:
+        for end in range(1, len(piece) + 1):
+            nodes.setdefault(piece[:end], len(nodes))
+    edges = np.array([nodes[x[:-1]] << 8 | x[-1] for x in nodes if x], np.int64)
+    order = np.argsort(edges)
+    at = np.full(len(nodes), -1)
+    at[[nodes[x] for x in ordered]] = np.arange(len(ordered))
+    return Vocabulary(edges[order], order + 1, at, len(ordered), max(map(len, ordered)))
 
 
 class _Words(NamedTuple):
-    """Distinct words of a batch as padded byte rows, and the words of each text as numbers of them."""
+    """Distinct words of a batch, longest first, and the words of each text as numbers of them.
+
+    A word is a space and the bytes at its place in ``data``; ``length`` counts the space.
+    """
 
+    data: np.ndarray
+    start: np.ndarray
     length: np.ndarray
-    keys: np.ndarray
     number: np.ndarray
     text: np.ndarray
 
+    def block(self, first: int, last: int) -> _Words:
+        return self._replace(start=self.start[first:last], length=self.length[first:last])
+
+    def at_least(self, length: int) -> int:
+        """How many words have this length or more."""
+        return int(np.searchsorted(-self.length, -length, side="right"))
+
 
 def _words(text: pa.Array) -> _Words:
-    """Lower-case words; each begins with a space, as in the vocabulary."""
+    """Lower-case words."""
     lower = pa.array([None if x is None else x.lower() for x in text.to_pylist()], pa.string())
     data, offsets = utf8(lower)
     words = find_words(data, offsets, _IS_LETTER, _CODES)
-    start, end, doc, value = words.start, words.end, words.text, words.hash
-    if len(start) and (end - start).max() > _WORD_BYTES:
-        parts = -(-(end - start) // _WORD_BYTES)
-        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        start, end, doc = np.repeat(start, parts) + nth * _WORD_BYTES, np.repeat(end, parts), np.repeat(doc, parts)
-        end = np.minimum(end, start + _WORD_BYTES)
-        value = np.repeat(value, parts) + nth.astype(np.uint64)
-    number, distinct = pd.factorize(value)
+    number, distinct = pd.factorize(words.hash)
     at = np.zeros(len(distinct), np.int64)
     at[number[::-1]] = np.arange(len(number))[::-1]
-    length = end[at] - start[at] if len(at) else at
+    length = words.end[at] - words.start[at] + 1
     order = np.argsort(-length, kind="stable")
-    at, length = at[order], length[order]
     back = np.empty(len(order), np.int64)
     back[order] = np.arange(len(order))
-    width = int(length[0]) if len(length) else 0
-    rows = np.zeros((width + 1 + _PIECE_BYTES, len(at)), np.uint64)
-    rows[0] = 32
-    for i in range(width):
-        some = int(np.searchsorted(-length, -i, side="left"))
-        rows[i + 1, :some] = data[start[at[:some]] + i]
-    keys = np.zeros((width + 1, len(at)), np.uint64)
-    for i in range(_PIECE_BYTES):
-        keys |= rows[i:i + width + 1] << np.uint64(8 * i)
-    return _Words(length + 1, keys, back[number], doc)
-
-
-def _pieces(words: _Words, pieces: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Every piece in the words: first byte, end byte, words and piece numbers, in order of the first byte."""
-    for start in range(len(words.keys)):
-        for size in range(1, _PIECE_BYTES + 1):
-            some = int(np.searchsorted(-words.length, -(start + size), side="right"))
-            if not some:
-                break
-            key = words.keys[start, :some] & _MASKS[size - 1]
-            at = np.minimum(np.searchsorted(pieces, key), len(pieces) - 1)
-            hit = np.flatnonzero(pieces[at] == key)
-            yield start, start + size, hit, at[hit]
-
-
-def train_language_model(docs: DataFrame, pieces: np.ndarray) -> LanguageModel:
+    return _Words(data, words.start[at[order]], length[order], back[number], words.text)
+
+
+def _pieces(words: _Words, begin: int, pieces: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Every piece that begins at byte ``begin`` of the words: end byte, words and piece numbers."""
+    word = np.arange(words.at_least(begin + 1))
+    node = np.zeros(len(word), np.int64)
+    for end in range(begin + 1, begin + pieces.longest + 1):
+        some = np.searchsorted(word, words.at_least(end))
+        word, node = word[:some], node[:some]
+        key = node << 8 | (words.data[words.start[word] + end - 2] if end > 1 else 32)
+        at = np.minimum(np.searchsorted(pieces.edges, key), len(pieces.edges) - 1)
+        found = pieces.edges[at] == key
+        word, node = word[found], pieces.targets[at[found]]
+        if not len(word):
+            return
+        piece = pieces.piece[node]
+        hit = piece >= 0
+        yield end, word[hit], piece[hit]
+
+
+def _count_pieces(words: _Words, weights: np.ndarray, pieces: Vocabulary) -> np.ndarray:
+    """How often each piece stands anywhere in the words, for every row of word ``weights``."""
+    total, found, size = np.zeros((len(weights), pieces.count)), [], 0
+    longest = int(words.length.max(initial=0))
+    for begin in range(longest):
+        for _, word, piece in _pieces(words, begin, pieces):
+            found.append((word, piece))
+            size += len(word)
+        if found and (size > _COUNTED or begin == longest - 1):
+            word, piece = map(np.concatenate, zip(*found))
+            for row, weight in zip(total, weights):
+                row += np.bincount(piece, weight[word], pieces.count)
+            found, size = [], 0
+    return total
+
+
+def word_scores(words: _Words, model: LanguageModel) -> np.ndarray:
+    """Log probability of every word in every language, summed over all its segmentations.
+
+    Only as many positions as the longest piece has bytes are held at a time.
+    They are rescaled on the way, so that long words don't vanish.
+    """
+    pieces, rows = model.vocabulary, model.vocabulary.longest + 1
+    forward = np.zeros((rows, len(words.length), len(model.languages)))
+    forward[0] = 1
+    scale, result = np.zeros(forward.shape[1:]), np.empty(forward.shape[1:])
+    for at in range(int(words.length.max(initial=0)) + 1):
+        here, live = forward[at % rows], words.at_least(at + 1)
+        ended = slice(live, words.at_least(at))
+        result[ended] = np.log(np.maximum(here[ended], np.finfo(float).tiny)) + scale[ended]
+        if at % _RESCALED == _RESCALED - 1:
+            top = forward[:, :live].max(axis=0)
+            forward[:, :live] /= top
+            scale[:live] += np.log(top)
+        for end, word, piece in _pieces(words, at, pieces):
+            forward[end % rows, word] += here[word] * model.probabilities[piece]
+        here[:] = 0
+    return result
+
+
+def train_language_model(docs: DataFrame, pieces: Vocabulary) -> LanguageModel:
     """Learn piece probabilities from all ``docs`` (text, lang); rows without either are left out.
 
     The counts that reach the driver are one per piece and language.
@@ -115,11 +175,8 @@ def train_language_model(docs: DataFrame, pieces: np.ndarray) -> LanguageModel:
             number, names = pd.factorize(np.array(batch.column("lang").to_pylist(), object))
             weights = np.zeros((len(names), len(words.length)))
             np.add.at(weights, (number[words.text], words.number), 1)
-            for name in names:
-                total.setdefault(name, np.zeros(len(pieces)))
-            for _, _, hit, piece in _pieces(words, pieces):
-                for name, weight in zip(names, weights):
-                    total[name] += np.bincount(piece, weight[hit], len(pieces))
+            for name, counts in zip(names, _count_pieces(words, weights, pieces)):
+                total[name] = total.get(name, 0) + counts
         for name, counts in total.items():
             some = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(some), pa.string()), pa.array(some), pa.array(counts[some])],
@@ -129,7 +186,7 @@ def train_language_model(docs: DataFrame, pieces: np.ndarray) -> LanguageModel:
     counts = usable.mapInArrow(count, "lang string, piece long, count double").groupBy("lang", "piece") \
         .agg(F.sum("count").alias("count")).toPandas()
     languages = sorted(counts.lang.unique())
-    found = np.full((len(pieces), len(languages)), _SMOOTHING)
+    found = np.full((pieces.count, len(languages)), _SMOOTHING)
     np.add.at(found, (counts.piece.to_numpy(np.int64), np.searchsorted(np.array(languages, object), counts.lang) if languages else []),
               counts["count"].to_numpy(float))
     return LanguageModel(pieces, languages, found / found.sum(axis=0))
@@ -137,11 +194,8 @@ def train_language_model(docs: DataFrame, pieces: np.ndarray) -> LanguageModel:
 
 def _score(text: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
     words = _words(text)
-    forward = np.zeros((len(words.keys) + 1, len(words.length), len(model.languages)))
-    forward[0] = 1
-    for start, end, hit, piece in _pieces(words, model.pieces):
-        forward[end, hit] += forward[start, hit] * model.probabilities[piece]
-    word = np.log(forward[words.length, np.arange(len(words.length))])
+    step = max(1, _PASSED // len(model.languages))
+    word = np.concatenate([word_scores(words.block(i, i + step), model) for i in range(0, max(1, len(words.length)), step)])
     total = np.stack([np.bincount(words.text, x[words.number], len(text)) for x in word.T], axis=1)
     share = np.exp(total - total.max(axis=1, keepdims=True))
     best = share.argmax(axis=1)

@@ -7,8 +7,10 @@ import hashlib
 import random
 import zlib
 from collections import defaultdict
+from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -204,6 +206,40 @@ def test_fingerprints(docs, texts):
     assert found[37].near_edited > 0.4 and found[37].near_next < 0.1
 
 
+def test_fingerprints_of_uneven_ids_and_texts_without_spaces(spark):
+    ids = [-2**63, *random.Random(1).sample(range(2**62), 40), 2**63 - 1, 7, 8]
+    kana = {i: "".join(chr(0x3042 + random.Random(i).randrange(80)) for _ in range(300)) for i in ids}  # made-up texts
+    rows = spark.createDataFrame([*kana.items(), (None, "no id")], "doc_id long, text string")
+    found = {r.doc_id: r for r in fingerprints.compare_with_edits(rows).collect()}
+    order = sorted(ids, reverse=True)
+    for i, next_ in zip(order, [*order[1:], order[0]]):
+        assert found[i].edited_text == kana[i][:150] + kana[next_][:150]
+        assert found[i].near_edited > 0.3 > 0.1 > found[i].near_next
+    assert found[None].edited_text == "no " and found[None].near_next == 0
+
+
+def test_language_sums_over_all_segmentations():
+    pieces = {bytes([b]) for b in range(256)} | {b" a", b"ab", b"bab", b" abab", b"abababababab", "é".encode()}
+    trie = language.piece_trie(pieces)
+    chance = np.random.default_rng(1).dirichlet(np.ones(len(pieces)), 3).T
+    chance[:, 2] = 1e-12  # so small that a long word would vanish without rescaling
+    number = {x: i for i, x in enumerate(sorted(pieces))}
+
+    def plain(word: bytes) -> np.ndarray:
+        sums = [np.array([Decimal(1)] * 3)]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[i] * [Decimal(x) for x in chance[number[word[i:end]]]] for i in range(end) if word[i:end] in number))
+        return np.array([float(x.ln()) for x in sums[-1]])
+
+    texts = ["ABAB b", None, "é" * 20 + " " + "ab" * 400, "", "abababababababab zé"]
+    words = language._words(pa.array(texts))
+    scores = language.word_scores(words, language.LanguageModel(trie, ["x", "y", "z"], chance))
+    asked = [(i, w) for i, text in enumerate(texts) for w in (text or "").lower().split()]
+    assert words.text.tolist() == [i for i, _ in asked]
+    for (_, word), at in zip(asked, words.number):
+        np.testing.assert_allclose(scores[at], plain(b" " + word.encode()), rtol=1e-9)
+
+
 def test_language(spark):
     spoken = {"x": ["lorem", "ipsum", "dolor"], "y": ["zwo", "drei", "über"]}  # made-up training texts
     rows = [(i, " ".join(random.Random(i).choices(spoken[lang], k=20)), lang) for i, lang in enumerate("xy" * 20)]
