@@ -238,3 +238,21 @@ def training_panel(transactions: DataFrame, members: DataFrame, cutoffs: list[da
         "as_of_date", "msno", "window_expiry", "is_churn", *PROFILE_COLUMNS[1:],
         F.datediff(cutoff, "registration_date").cast("int").alias("account_age_days"),
         *_behaviour_columns(cutoff), *_last_columns(cutoff, "_row.")).select(*PANEL_COLUMNS)
+
+
+def auto_renew_conversion(panel: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Churn of panel customers by their auto-renewal a month before each cutoff and at it.
+
+    0 then 1 is a manual payer who switched to auto-renewal.  NULL means that the
+    customer had no billing row by then, or one without the flag.  Billing rows are
+    reduced to the latest of each customer and month before months are merged forward.
+    """
+    months = transactions.groupBy("msno", month_start("transaction_date").alias("_month")).agg(F.max(F.struct(*_LATEST)).alias("_row"))
+    month_before = F.add_months(month_start("as_of_date"), -1)
+    asked = panel.select("as_of_date", "msno", "is_churn", "last_auto_renew", month_before.alias("_month"))
+    row = F.max("_row").over(Window.partitionBy("msno").orderBy("_month"))
+    found = months.unionByName(asked, allowMissingColumns=True).withColumn("_row", row).where("as_of_date is not null")
+    counts = found.groupBy("as_of_date", F.col("_row.is_auto_renew").cast("int").alias("auto_renew_before"),
+                           F.col("last_auto_renew").cast("int").alias("auto_renew_now")).agg(
+        F.count("*").alias("customers"), F.count_if("is_churn").alias("churned"))
+    return counts.withColumn("churn_rate", F.col("churned") / F.col("customers"))

@@ -17,7 +17,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.operators import (approx, cleaning, economics, features, kpis, marts, model, profiling,
+from subscope.operators import (approx, cleaning, drift, economics, features, kpis, marts, model, profiling,
                                 timeseries)
 from subscope.plans import jobs, model_jobs
 from subscope.plans.workspace import persist_table, run_folder
@@ -476,6 +476,18 @@ def build_training_panel(spark, data_dir):
                                            run_folder(spark, "panel"))
 
 
+def auto_renew_conversion(spark, data_dir):
+    """Whether manual payers who switch to auto-renewal churn less than those who stay manual."""
+    return features.auto_renew_conversion(build_training_panel(spark, data_dir), Workload(spark, data_dir).transactions)
+
+
+def monitor_feature_drift(spark, data_dir):
+    """How far every model input has moved since the month that the model was trained on."""
+    w = Workload(spark, data_dir)
+    later = features.customer_features(w.customers, w.transactions, NEXT_CUTOFF)
+    return drift.feature_drift(w.stored_features, persist_table(later, os.path.join(run_folder(spark, "features"), "next_month")))
+
+
 def backtest_churn_model(spark, data_dir):
     """Quality of models that were trained two months before the customers they score."""
     return model_jobs.backtest_churn_model(build_training_panel(spark, data_dir), jobs.month_ends(*BACKTEST_RANGE),
