@@ -37,6 +37,10 @@ def test_saved_model_scores_as_before_and_takes_new_categories(spark, workload,
     assert len(found) == 5 and all(0 <= r.churn_prob <= 1 and r.previous_score is None and r.newly_high_risk for r in found)
 
 
+def test_forest_keeps_the_node_of_every_row_between_levels(fitted):
+    assert fitted.forest.getCacheNodeIds() and fitted.forest.getMaxMemoryInMB() == model.NODE_STATISTICS_MB
+
+
 def test_rescoring_marks_newly_risky_customers(spark, workload, fitted):
     folder = os.path.join(run_folder(spark, "test_model"), "model")
     save_model(spark, fitted, folder)
