@@ -72,6 +72,16 @@ def test_every_month_of_the_panel_equals_its_own_tables(spark, workload):
         features.training_panel(workload.transactions, members, [date(2016, 5, 30)])
 
 
+def test_panel_cleans_the_billing_rows_once(spark, workload):
+    folder = run_folder(spark, "test_panel")
+    raw = workload.raw.transactions
+    members = cleaning.clean_members(workload.raw.members)
+    seen = spark.sparkContext.accumulator(0)
+    counted = raw.sparkSession.createDataFrame(raw.limit(50).rdd.map(lambda row: (seen.add(1), row)[1]), raw.schema)
+    model_jobs.build_training_panel(cleaning.clean_transactions(counted), members, [date(2016, 5, 31)], folder)
+    assert seen.value == 50
+
+
 def test_backtest_uses_only_known_outcomes(spark, workload):
     members = cleaning.clean_members(workload.raw.members)
     panel = features.training_panel(workload.transactions, members, jobs.month_ends(date(2016, 6, 30), date(2017, 1, 31)))
