@@ -1,0 +1,333 @@
+"""Random forests that grow with the number of rows.
+
+Big nodes are split on statistics that all tasks add up.  As soon as a node has
+few enough rows, these are brought together and one task grows everything below
+it, so deep levels cost no further pass over the data and no task or group ever
+holds more than ``REGION_ROWS`` drawn rows.  Rows travel as one byte per input
+(one bit where an input has two values).
+
+Nodes are numbered 1 for the root and ``2i``, ``2i + 1`` for the children of ``i``.
+Draws and candidate inputs are hashes of the row's key, the tree and the node, so
+the forest does not depend on the order or the partitions of its rows.
+The result is a random forest of Spark ML, put together in its storage format.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass, replace
+from math import ceil, sqrt
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from subscope.plans.workspace import persist_table, run_folder
+
+REGION_ROWS = 1 << 19
+#: Evenly spaced, with finer steps at both ends for inputs that are nearly always the same.
+QUANTILES = [0.0, 0.001, 0.005, 0.01, 0.02, *(i / 23 for i in range(1, 23)), 0.98, 0.99, 0.995, 0.999]
+BINS = len(QUANTILES) + 1
+_BATCH_ROWS = 1 << 16
+_SUMMARY_VALUES = 2048
+_ROWS_PER_TASK = 5_000_000
+_DRAWN_TIMES = np.cumsum([np.exp(-1) / f for f in (1, 1, 2, 6, 24, 120, 720, 5040)])
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_NODE = "tree int, node long, feature int, cut int, gain double, rows long, stayed double, churned double"
+_ML_NODE = ("treeID int, id int, prediction double, impurity double, stats array<double>, rawCount long, gain double, "
+            "leftChild int, rightChild int, featureIndex int, threshold array<double>")
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Evenly spread 64-bit hashes of 64-bit integers."""
+    x = x.astype(np.uint64) * _STEP
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _batches(arrow_batches):
+    """Key, label and inputs of many rows at a time."""
+    held, n = [], 0
+    for batch in arrow_batches:
+        if batch.num_rows:
+            held.append([*(batch.column(c).to_numpy() for c in ("key", "label")),
+                         batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)])
+            n += batch.num_rows
+        if n >= _BATCH_ROWS:
+            yield [np.concatenate(part) for part in zip(*held)]
+            held, n = [], 0
+    if n:
+        yield [np.concatenate(part) for part in zip(*held)]
+
+
+def _summaries(arrow_batches):
+    """Evenly spaced values of every input, in order, for each batch of rows."""
+    for *_, x in _batches(arrow_batches):
+        x.sort(axis=0)
+        values = x[np.linspace(0, len(x) - 1, min(len(x), _SUMMARY_VALUES)).astype(int)]
+        yield pa.RecordBatch.from_pydict({
+            "input": pa.array(range(x.shape[1]), pa.int32()), "rows": pa.array([len(x)] * x.shape[1], pa.int64()),
+            "found": pa.array(list(values.T), pa.list_(pa.float64()))})
+
+
+def _thresholds(key: tuple, summaries: pd.DataFrame) -> pd.DataFrame:
+    """The distinct quantiles of one input."""
+    values = np.concatenate(summaries["found"].to_list())
+    share = np.concatenate([np.full(len(found), rows / len(found)) for found, rows in zip(summaries["found"], summaries["rows"])])
+    order = values.argsort()
+    upto = share[order].cumsum()
+    at = np.minimum(np.searchsorted(upto, np.array(QUANTILES) * upto[-1]), len(values) - 1)
+    return pd.DataFrame({"input": int(key[0]), "cuts": [np.unique(values[order][at])]})
+
+
+@dataclass(frozen=True)
+class _Grower:
+    """How trees grow, the weight of either class, and what is known of big nodes: by tree, their sorted numbers, split inputs (-1: a leaf) and cuts."""
+
+    thresholds: list
+    num_trees: int
+    max_depth: int
+    min_leaf: int
+    seed: int
+    weights: np.ndarray
+    known: dict
+
+    def batches(self, arrow_batches):
+        """Key, label and binned inputs of many rows at a time."""
+        for key, label, x in _batches(arrow_batches):
+            bins = np.empty(x.shape, np.uint8)
+            for i, cuts in enumerate(self.thresholds):
+                bins[:, i] = np.searchsorted(cuts, x[:, i])
+            yield key, label, bins
+
+    def drawn(self, key: np.ndarray, tree: int) -> np.ndarray:
+        """How many times each row is in the tree's bootstrap sample."""
+        salt = _mixed(np.array([self.seed * 1_000_003 + tree]))
+        return np.searchsorted(_DRAWN_TIMES, (_mixed(key.view(np.uint64) ^ salt) >> np.uint64(11)) * 2.0 ** -53).astype(np.uint8)
+
+    def node_of(self, bins: np.ndarray, tree: int) -> np.ndarray:
+        """The node below all known splits that each row reaches; 0 if that is known to be a leaf."""
+        node, rows = np.ones(len(bins), np.int64), np.arange(len(bins))
+        if tree not in self.known:
+            return node
+        nodes, feature, cut = self.known[tree]
+        while len(rows):
+            i = np.minimum(np.searchsorted(nodes, node[rows]), len(nodes) - 1)
+            reached = nodes[i] == node[rows]
+            rows, i = rows[reached], i[reached]
+            node[rows] = np.where(feature[i] < 0, 0, 2 * node[rows] + (bins[rows, feature[i]] > cut[i]))
+        return node
+
+    def candidates(self, tree: int, nodes: np.ndarray) -> np.ndarray:
+        """About the square root of the inputs, drawn for each node."""
+        width = len(self.thresholds)
+        salt = _mixed(_mixed(nodes) ^ _mixed(np.array([self.seed * 1_000_003 + tree])))
+        return np.argsort(_mixed(salt[:, None] + np.arange(width, dtype=np.uint64)), axis=1)[:, :ceil(sqrt(width))]
+
+    def statistics(self, bins, rows, at, times, label, candidates) -> np.ndarray:
+        """Drawn rows by node, candidate, bin and class; ``at`` is the place in ``candidates`` of each of ``rows``."""
+        nodes, width = candidates.shape
+        counts = np.empty((nodes, width, BINS, 2))
+        flat, start, place, times = bins.ravel(), rows * bins.shape[1], at * (2 * BINS) + label, times.astype(float)
+        for i in range(width):
+            found = flat[start + candidates[:, i][at]]
+            counts[:, i] = np.bincount(place + 2 * found, times, nodes * BINS * 2).reshape(nodes, BINS, 2)
+        return counts
+
+    def best_splits(self, tree: int, nodes: np.ndarray, statistics: np.ndarray, candidates: np.ndarray) -> pd.DataFrame:
+        """Every node with its split of largest impurity decrease, or feature -1; also the rows that go left."""
+        left = statistics.cumsum(axis=2)
+        total = left[:, :1, -1:]
+        right, left_rows = total - left, left.sum(axis=-1)
+        weight = lambda counts: np.maximum(counts @ self.weights, 1e-300)
+        gini = lambda counts: 2 * self.weights.prod() * counts.prod(axis=-1) / weight(counts)  # times the weight
+        gain = (gini(total) - gini(left) - gini(right)) / weight(total)
+        gain[np.minimum(left_rows, right.sum(axis=-1)) < self.min_leaf] = 0
+        gain = gain.reshape(len(nodes), -1)
+        best, row = gain.argmax(axis=1), np.arange(len(nodes))
+        found = (gain[row, best] > 1e-12) & (nodes < 1 << self.max_depth)
+        total = total[:, 0, 0]
+        return pd.DataFrame({
+            "tree": tree, "node": nodes, "feature": np.where(found, candidates[row, best // BINS], -1), "cut": best % BINS,
+            "gain": np.where(found, gain[row, best], -1.0), "rows": total.sum(axis=1).astype(np.int64),
+            "stayed": total[:, 0] * self.weights[0], "churned": total[:, 1] * self.weights[1],
+            "left_rows": left_rows.reshape(len(nodes), -1)[row, best].astype(np.int64)})
+
+    def big_node_statistics(self, asked: dict):
+        """For ``mapInArrow``: the statistics of the nodes in ``asked``, by tree, over the rows of one task."""
+        def run(arrow_batches):
+            sums, candidates = {}, {tree: self.candidates(tree, nodes) for tree, nodes in asked.items()}
+            for key, label, bins in self.batches(arrow_batches):
+                for tree, nodes in asked.items():
+                    node, times = self.node_of(bins, tree), self.drawn(key, tree)
+                    at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
+                    rows = np.flatnonzero((nodes[at] == node) & (times > 0))
+                    found = self.statistics(bins, rows, at[rows], times[rows], label[rows], candidates[tree])
+                    sums[tree] = sums[tree] + found if tree in sums else found
+            for tree, found in sums.items():
+                yield pa.RecordBatch.from_pydict({
+                    "tree": pa.array([tree] * len(found), pa.int32()), "node": pa.array(asked[tree], pa.int64()),
+                    "part": pa.array([one.tobytes() for one in found], pa.binary())})
+        return run
+
+    def split_big_node(self, key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        tree, nodes = int(key[0]), np.array([key[1]], np.int64)
+        candidates = self.candidates(tree, nodes)
+        total = sum(np.frombuffer(part) for part in parts["part"])
+        return self.best_splits(tree, nodes, total.reshape(1, candidates.shape[1], BINS, 2), candidates)
+
+    @property
+    def narrow(self) -> np.ndarray:
+        """Which inputs have two bins only."""
+        return np.array([len(cuts) < 2 for cuts in self.thresholds])
+
+    def deal(self, arrow_batches):
+        """For ``mapInArrow``: each tree's drawn rows, packed by the node they have reached."""
+        for key, label, bins in self.batches(arrow_batches):
+            packed = np.hstack([bins[:, ~self.narrow], np.packbits(bins[:, self.narrow], axis=1), label[:, None].astype(np.uint8)])
+            for tree in range(self.num_trees):
+                times = self.drawn(key, tree)
+                rows = np.flatnonzero(times)
+                rows = rows if len(rows) else np.arange(1)  # no tree is left without a row
+                node = self.node_of(bins[rows], tree)
+                rows, node = rows[node > 0], node[node > 0]
+                if not len(rows):
+                    continue
+                order = np.argsort(node, kind="stable")
+                nodes, starts = np.unique(node[order], return_index=True)
+                parts = np.split(np.column_stack([packed[rows], times[rows]])[order], starts[1:])
+                yield pa.RecordBatch.from_pydict({
+                    "tree": pa.array([tree] * len(nodes), pa.int32()), "node": pa.array(nodes, pa.int64()),
+                    "part": pa.array([part.tobytes() for part in parts], pa.binary())})
+
+    def grow(self, key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        """All nodes from one node down, grown from its rows."""
+        tree, nodes, narrow = int(key[0]), np.array([key[1]], np.int64), self.narrow
+        wide, bits = int((~narrow).sum()), -(-int(narrow.sum()) // 8)
+        packed = np.frombuffer(b"".join(parts["part"]), np.uint8).reshape(-1, wide + bits + 2)
+        bins = np.empty((len(packed), len(narrow)), np.uint8)
+        bins[:, ~narrow] = packed[:, :wide]
+        bins[:, narrow] = np.unpackbits(packed[:, wide:wide + bits], axis=1, count=int(narrow.sum()))
+        label, times = packed[:, -2].astype(np.int64), packed[:, -1]
+        times = times if times.any() else np.ones(len(packed), np.uint8)
+        rows, at, found = np.arange(len(packed)), np.zeros(len(packed), np.int64), []
+        while len(nodes):
+            candidates = self.candidates(tree, nodes)
+            level = self.best_splits(tree, nodes, self.statistics(bins, rows, at, times[rows], label[rows], candidates), candidates)
+            found.append(level)
+            feature, cut = level["feature"].to_numpy(), level["cut"].to_numpy()
+            split = feature[at] >= 0
+            rows, at = rows[split], at[split]
+            right = bins[rows, feature[at]] > cut[at]
+            # The children in order, without those of leaves.
+            inner = np.flatnonzero(feature >= 0)
+            number = np.zeros(len(nodes), np.int64)
+            number[inner] = np.arange(len(inner))
+            nodes, at = np.column_stack([2 * nodes[inner], 2 * nodes[inner] + 1]).ravel(), 2 * number[at] + right
+        return pd.concat(found).drop(columns="left_rows")
+
+    def as_ml_tree(self, key: tuple, tree: pd.DataFrame) -> pd.DataFrame:
+        """One tree's nodes as Spark ML stores them; leaves of one parent that predict the same class are merged, as it does."""
+        tree = tree.sort_values("node")
+        node, feature = tree["node"].to_numpy(), tree["feature"].to_numpy().copy()
+        stats = tree[["stayed", "churned"]].to_numpy()
+        prediction, kept = stats.argmax(axis=1), np.ones(len(node), bool)
+        left = np.where(feature >= 0, np.searchsorted(node, 2 * node), 0)
+        depth = np.frexp(node.astype(float))[1]
+        for level in range(depth.max(), 0, -1):
+            inner = np.flatnonzero((depth == level) & (feature >= 0))
+            a, b = left[inner], left[inner] + 1
+            same = (feature[a] < 0) & (feature[b] < 0) & (prediction[a] == prediction[b])
+            feature[inner[same]] = -1
+            kept[a[same]] = kept[b[same]] = False
+        number = np.cumsum(kept) - 1
+        total = np.maximum(stats.sum(axis=1), 1e-300)
+        impurity = 2 * stats[:, 0] * stats[:, 1] / total ** 2
+        inner, cut = feature >= 0, tree["cut"].to_numpy()
+        return pd.DataFrame({
+            "treeID": int(key[0]), "id": number, "prediction": prediction.astype(float), "impurity": impurity, "stats": list(stats),
+            "rawCount": tree["rows"].to_numpy(), "gain": np.where(inner, tree["gain"], -1.0),
+            "leftChild": np.where(inner, number[left], -1), "rightChild": np.where(inner, number[left + inner], -1),
+            "featureIndex": feature, "threshold": [[self.thresholds[f][c]] if f >= 0 else [] for f, c in zip(feature, cut)]})[kept]
+
+
+def _split_big_nodes(rows: DataFrame, n: int, grower: _Grower, region_rows: int, statistics_mb: int) -> tuple[_Grower, list]:
+    """Split nodes of more than ``region_rows`` drawn rows, level by level; returns their splits also as node rows."""
+    spark, one = rows.sparkSession, ceil(sqrt(len(grower.thresholds))) * BINS * 2 * 8
+    at_once, done = max(1, statistics_mb * 2 ** 20 // one), []
+    big = [(tree, 1) for tree in range(grower.num_trees)] if n > region_rows else []
+    while big:
+        level = []
+        for start in range(0, len(big), at_once):
+            asked = {}
+            for tree, node in sorted(big[start:start + at_once]):
+                asked.setdefault(tree, []).append(node)
+            parts = rows.mapInArrow(grower.big_node_statistics({t: np.array(n, np.int64) for t, n in asked.items()}),
+                                    "tree int, node long, part binary")
+            level += parts.repartition(spark.sparkContext.defaultParallelism, "tree", "node").groupBy("tree", "node").applyInPandas(lambda key, rows: grower.split_big_node(key, rows), _NODE + ", left_rows long").collect()
+        split, known = [r for r in level if r.feature >= 0], dict(grower.known)
+        for tree, rows_of in pd.DataFrame(level, columns=level[0].__fields__).groupby("tree"):
+            new = rows_of[["node", "feature", "cut"]].to_numpy(np.int64).T
+            new = np.hstack([known[tree], new]) if tree in known else new
+            known[tree] = new[:, new[0].argsort()]
+        grower = replace(grower, known=known)
+        done += [tuple(r)[:-1] for r in level]
+        big = [(r.tree, child) for r in split for child, size in ((2 * r.node, r.left_rows), (2 * r.node + 1, r.rows - r.left_rows))
+               if size > region_rows]
+    return grower, done
+
+
+def fit(encoded: DataFrame, num_trees: int, max_depth: int, min_leaf: int, seed: int, statistics_mb: int,
+        region_rows: int = REGION_ROWS) -> RandomForestClassificationModel:
+    """A forest for the 0/1 column ``label`` of ``encoded`` (also msno, the class's weight and the vector ``features``).
+
+    ``statistics_mb`` bounds what a task holds of big nodes' statistics; less means more passes a level.
+    """
+    spark, folder = encoded.sparkSession, run_folder(encoded.sparkSession, "forest")
+    rows = persist_table(encoded.select(
+        F.xxhash64("msno").alias("key"), F.col("label").cast("long").alias("label"), F.col("weight").cast("double").alias("weight"),
+        vector_to_array("features").alias("x")).repartition(2 * spark.sparkContext.defaultParallelism), f"{folder}/rows")
+    found = rows.mapInArrow(_summaries, "input int, rows long, found array<double>") \
+        .groupBy("input").applyInPandas(_thresholds, "input int, cuts array<double>").orderBy("input").collect()
+    if not found:
+        raise ValueError("a forest needs rows to learn from")
+    thresholds = [np.array(r.cuts) for r in found]
+    by_class = {r.label: r for r in rows.groupBy("label").agg(F.max("weight").alias("weight"), F.count("*").alias("n")).collect()}
+    weights = np.array([by_class[label].weight if label in by_class else 1.0 for label in (0, 1)])
+    n, cores = sum(r.n for r in by_class.values()), spark.sparkContext.defaultParallelism
+    grower, big = _split_big_nodes(rows, n, _Grower(thresholds, num_trees, max_depth, min_leaf, seed, weights, {}), region_rows, statistics_mb)
+    nodes = rows.mapInArrow(grower.deal, "tree int, node long, part binary") \
+        .repartition(max(2 * cores, n * num_trees // _ROWS_PER_TASK), "tree", "node").groupBy("tree", "node").applyInPandas(lambda key, rows: grower.grow(key, rows), _NODE)
+    if big:
+        nodes = nodes.unionByName(spark.createDataFrame(big, _NODE))
+    return _as_ml_forest(persist_table(nodes, f"{folder}/nodes"), grower, statistics_mb, f"{folder}/model")
+
+
+def _as_ml_forest(nodes: DataFrame, grower: _Grower, statistics_mb: int, folder: str) -> RandomForestClassificationModel:
+    """Write the nodes as a stored Spark ML forest and load it."""
+    spark = nodes.sparkSession
+    settings = RandomForestClassifier(
+        labelCol="_label", weightCol="weight", numTrees=grower.num_trees, maxDepth=grower.max_depth, seed=grower.seed,
+        minInstancesPerNode=grower.min_leaf, featureSubsetStrategy="sqrt", cacheNodeIds=True, maxMemoryInMB=statistics_mb)
+    params = {param.name: value for param, value in settings.extractParamMap().items()}
+    shape = {"numFeatures": len(grower.thresholds), "numClasses": 2}
+
+    def about(kind: str, params: dict, **more) -> str:
+        return json.dumps({"class": f"org.apache.spark.ml.classification.{kind}", "timestamp": 0, "sparkVersion": spark.version,
+                           "uid": f"{kind}_{uuid.uuid4().hex[:12]}", "paramMap": params, "defaultParamMap": params, **shape, **more})
+
+    trees = [(tree, about("DecisionTreeClassificationModel", {"impurity": "gini"}), 1.0) for tree in range(grower.num_trees)]
+    spark.createDataFrame(trees, "_1 int, _2 string, _3 double").coalesce(1).write.parquet(f"{folder}/treesMetadata")
+    split = F.struct("featureIndex", F.col("threshold").alias("leftCategoriesOrThreshold"), F.lit(-1).alias("numCategories"))
+    nodes.groupBy("tree").applyInPandas(lambda key, rows: grower.as_ml_tree(key, rows), _ML_NODE).select("treeID", F.struct(
+        "id", "prediction", "impurity", F.col("stats").alias("impurityStats"), "rawCount", "gain", "leftChild", "rightChild",
+        split.alias("split")).alias("nodeData")).write.parquet(f"{folder}/data")
+    about_forest = about("RandomForestClassificationModel", params, numTrees=grower.num_trees)
+    spark.createDataFrame([(about_forest,)], "value string").coalesce(1).write.text(f"{folder}/metadata")
+    return RandomForestClassificationModel.load(folder)

@@ -1,0 +1,23 @@
+"""Forests grown in one piece or from split big nodes."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
+
+from subscope.operators import forest
+
+
+def test_forest_is_the_same_however_its_rows_are_divided(spark):
+    rows = spark.range(3000).select(
+        F.col("id").cast("string").alias("msno"), (F.col("id") % 97).cast("double").alias("a"),
+        (F.col("id") % 2).cast("double").alias("b"), (F.xxhash64("id") % 50).cast("double").alias("c"))
+    rows = rows.withColumn("label", (F.col("a") + 20 * F.col("b") + F.col("c") / 5 > 60).cast("int")) \
+        .withColumn("weight", F.when(F.col("label") == 1, 1.5).otherwise(0.8))
+    encoded = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(rows)
+    whole = forest.fit(encoded, 5, 8, 20, 1, 64)
+    divided = forest.fit(encoded.repartition(7), 5, 8, 20, 1, 64, region_rows=400)
+    trees = lambda model: model.toDebugString.split("\n", 1)[1]
+    assert trees(whole) == trees(divided)
+    right = whole.transform(encoded).where(F.col("prediction") == F.col("label")).count()
+    assert right > 2800
