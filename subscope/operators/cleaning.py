@@ -84,14 +84,17 @@ def type_transactions(raw_transactions: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_transactions(raw_transactions: DataFrame) -> DataFrame:
+def dedupe_transactions(raw_transactions: DataFrame, by_account: bool = False) -> DataFrame:
     """One row per distinct typed billing row (NULL equals NULL), across and within files.
 
-    ``distinct`` is a hash aggregate on all nine columns: partial aggregation
-    collapses repeats before the shuffle, and the shuffle key includes the date,
-    so one busy account spreads over many partitions.
+    Rows move once, by account and date.  Repeats meet there, steps that group
+    by account and day need no further shuffle, and the date splits a busy account.
+    With ``by_account`` the rows are dealt out in ranges, so most rows of an
+    account stay together.  That makes stored files small, but finding the
+    ranges reads the input once more.
     """
-    return type_transactions(raw_transactions).distinct()
+    typed, place = type_transactions(raw_transactions), ("msno", "transaction_date")
+    return (typed.repartitionByRange(*place) if by_account else typed.repartition(*place)).distinct()
 
 
 def flag_transactions(typed: DataFrame, expiry_range: tuple[date, date] = EXPIRY_RANGE,
@@ -112,10 +115,10 @@ def flag_transactions(typed: DataFrame, expiry_range: tuple[date, date] = EXPIRY
     ).select(*CLEAN_BILLING_COLUMNS, *carry)
 
 
-def clean_transactions(raw_transactions: DataFrame,
-                       expiry_range: tuple[date, date] = EXPIRY_RANGE) -> DataFrame:
+def clean_transactions(raw_transactions: DataFrame, expiry_range: tuple[date, date] = EXPIRY_RANGE,
+                       by_account: bool = False) -> DataFrame:
     """The clean billing fact: deduplicated, typed, flagged; no row dropped by flagging."""
-    return flag_transactions(dedupe_transactions(raw_transactions), expiry_range)
+    return flag_transactions(dedupe_transactions(raw_transactions, by_account), expiry_range)
 
 
 def _rows_per_account(transactions: DataFrame) -> DataFrame:

@@ -37,24 +37,20 @@ def subscription_coverage(transactions: DataFrame, period_days: int = PERIOD_DAY
 
     Rows of a customer are ordered by purchase date, expiry, value.  Only the
     last row of a (customer, day) group can reach past that day, and it ends at
-    the customer's next purchase day.  So the next purchase day is found on the
-    distinct (customer, day) table, which holds at most one row per calendar day
-    per customer however many rows a busy account has, and the "last of its
-    day" row is found with a ``max(struct)`` aggregate instead of a window over
-    all of a customer's rows.  Clean rows are distinct on all billing columns,
-    which identifies that last row uniquely.
+    the customer's next purchase day.  So the window that finds the next
+    purchase day holds the last rows only, at most one per calendar day however
+    many rows a busy account has; the other rows stay in groups of their own day.
     """
-    rows = subscription_value(transactions, period_days, keep=tuple(_ROW_IDENTITY))
+    rows = subscription_value(transactions, period_days, keep=tuple(_ROW_IDENTITY)).where("msno is not null and transaction_date is not null")
     order = ["membership_expire_date", "monthly_value"] + _ROW_IDENTITY
-    day_last = rows.groupBy("msno", "transaction_date").agg(F.max(F.struct(*order)).alias("_last"))
-    by_customer = Window.partitionBy("msno").orderBy("transaction_date")
-    day_last = day_last.withColumn("_next_day", F.lead("transaction_date").over(by_customer))
     start, expiry = F.col("transaction_date"), F.col("membership_expire_date")
-    reach = F.greatest(F.date_add(start, 1), F.least(expiry, F.coalesce(F.col("_next_day"), expiry)))
-    is_last = F.struct(*order).eqNullSafe(F.col("_last"))
-    return rows.join(day_last, ["msno", "transaction_date"]).select(
-        "msno", "monthly_value", start.alias("start_d"),
-        F.when(is_last, reach).otherwise(F.date_add(start, 1)).alias("end_d"))
+    same_day = Window.partitionBy("msno", "transaction_date").orderBy(*[F.desc(c) for c in order])
+    rows = rows.select("msno", "transaction_date", "membership_expire_date", "monthly_value",
+                       F.when(F.row_number().over(same_day) > 1, start).alias("_inner_day"))
+    next_day = F.lead("transaction_date").over(Window.partitionBy("msno", "_inner_day").orderBy("transaction_date"))
+    reach = F.greatest(F.date_add(start, 1), F.least(expiry, F.coalesce(next_day, expiry)))
+    return rows.select("msno", "monthly_value", start.alias("start_d"),
+                       F.when(F.col("_inner_day").isNull(), reach).otherwise(F.date_add(start, 1)).alias("end_d"))
 
 
 def daily_coverage(transactions: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
