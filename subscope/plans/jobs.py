@@ -24,6 +24,15 @@ from subscope.sources import sinks
 from subscope.sources.tables import RawTables
 
 
+def store_clean_transactions(raw_transactions: DataFrame, path: str) -> DataFrame:
+    """Clean the billing rows and write them with those of an account next to each other.
+
+    That makes small files, and later sums by account shuffle little.
+    """
+    transactions = cleaning.clean_transactions(raw_transactions, by_account=True)
+    return persist_table(transactions.sortWithinPartitions("msno", "transaction_date"), path)
+
+
 @dataclass
 class CleanTables:
     customers: DataFrame
@@ -40,7 +49,7 @@ def clean_billing_job(raw: RawTables, out_dir: str) -> CleanTables:
     """
     unchecked = os.path.join(out_dir, "unchecked")
     customers = persist_table(cleaning.build_customers(raw.transactions, raw.members, raw.labels), f"{unchecked}/customers")
-    transactions = persist_table(cleaning.clean_transactions(raw.transactions), f"{unchecked}/transactions")
+    transactions = store_clean_transactions(raw.transactions, f"{unchecked}/transactions")
     cleaning.require_passed(cleaning.check_keys(customers, transactions))
     checks = cleaning.validate_clean(raw.transactions, customers, transactions)
     rows = cleaning.require_passed(checks)

@@ -1,13 +1,16 @@
 """How often billing rows are moved between tasks."""
 
+import glob
 from datetime import date
 
 from subscope.operators import cleaning, timeseries
+from subscope.plans import jobs
+from subscope.plans.workspace import run_folder
 from subscope.sources.tables import RAW_TRANSACTIONS
 
 
 def shuffles(df):
-    """Shuffles in the plan of ``df``."""
+    """Shuffles and broadcasts in the plan of ``df``."""
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
 
 
@@ -28,3 +31,11 @@ def test_coverage_moves_rows_once_after_cleaning(spark):
     assert sorted((r.msno, r.start_d, r.end_d, int(r.monthly_value)) for r in coverage.collect()) == [
         ("a", date(2017, 1, 1), date(2017, 1, 2), 99), ("a", date(2017, 1, 1), date(2017, 1, 20), 149),
         ("a", date(2017, 1, 20), date(2017, 2, 19), 149), ("b", date(2017, 1, 5), date(2017, 2, 4), 149)]
+
+
+def test_stored_billing_rows_lie_by_account(spark):
+    raw = billing(spark, *[(f"account {i % 40}", f"201701{1 + i // 40:02}", "20170228", "149") for i in range(400)])
+    folder = run_folder(spark, "test_stored")
+    jobs.store_clean_transactions(raw, folder)
+    files = [[(r.msno, r.transaction_date) for r in spark.read.parquet(f).collect()] for f in glob.glob(folder + "/*.parquet")]
+    assert sum(map(len, files)) == 400 and all(rows == sorted(rows) for rows in files)
