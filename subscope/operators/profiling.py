@@ -160,11 +160,12 @@ def expiry_histogram(transactions: DataFrame, raw_train: DataFrame,
                      source: str = CANONICAL_LABEL_FILE) -> DataFrame:
     """Valid expiry months of canonically labelled accounts' billing rows, with row counts.
 
-    Rows are counted per (account, month) first, so the join with the label
-    file sees a calendar-bounded number of rows per account.
+    Rows are counted per account, purchase date and month first, so the join with
+    the label file sees a calendar-bounded number of rows per account.  Clean rows
+    already lie together by account and date, so counting them shuffles nothing.
     """
     per_account = (transactions.where(F.col("membership_expire_date").isNotNull())
-                   .groupBy("msno", month_start("membership_expire_date").alias("expire_month"))
+                   .groupBy("msno", "transaction_date", month_start("membership_expire_date").alias("expire_month"))
                    .agg(F.count("*").alias("_n")))
     labelled = raw_train.where(F.col("_source_file") == source).select("msno").distinct()
     return (per_account.join(labelled, "msno", "left_semi").groupBy("expire_month")

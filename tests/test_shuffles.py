@@ -3,7 +3,7 @@
 import glob
 from datetime import date
 
-from subscope.operators import cleaning, timeseries
+from subscope.operators import cleaning, profiling, timeseries
 from subscope.plans import jobs
 from subscope.plans.workspace import run_folder
 from subscope.sources.tables import RAW_TRANSACTIONS
@@ -33,6 +33,14 @@ def test_coverage_moves_rows_once_after_cleaning(spark):
         ("a", date(2017, 1, 20), date(2017, 2, 19), 149), ("b", date(2017, 1, 5), date(2017, 2, 4), 149)]
 
 
+def test_expiry_months_are_counted_where_the_rows_lie(spark):
+    raw = billing(spark, ("a", "20170101", "20170131", "149"), ("a", "20170102", "20170131", "149"), ("b", "20170105", "20170204", "149"))
+    labels = spark.createDataFrame([("a", "0", "train_v2.csv")], "msno string, is_churn string, _source_file string")
+    months = profiling.expiry_histogram(cleaning.clean_transactions(raw), labels)
+    assert shuffles(months) == 4
+    assert [tuple(r) for r in months.collect()] == [(date(2017, 1, 1), 2)]
+
+
 def test_stored_billing_rows_lie_by_account(spark):
     raw = billing(spark, *[(f"account {i % 40}", f"201701{1 + i // 40:02}", "20170228", "149") for i in range(400)])
     folder = run_folder(spark, "test_stored")
