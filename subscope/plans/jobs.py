@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from subscope.functions.exact import mean_half_up
 from subscope.functions.ordering import latest_per_key
 from subscope.operators import cleaning, economics, features, kpis, marts, model, timeseries
-from subscope.plans.workspace import persist_table
+from subscope.plans.workspace import persist_table, run_folder
 from subscope.sources import sinks
 from subscope.sources.tables import RawTables
 
@@ -177,8 +177,11 @@ MART_NAMES = ["metrics", "mrr_monthly", "cohort_retention", "churn_by_segment",
 
 def reporting_marts(customers: DataFrame, transactions: DataFrame, feats: DataFrame, scores: DataFrame,
                     history: DataFrame, cutoff: date) -> dict:
-    """The seven dashboard marts as lazy DataFrames."""
-    coverage = timeseries.daily_coverage(transactions)
+    """The seven dashboard marts as lazy DataFrames.
+
+    Two of them read the coverage of all customers, so it is written once first.
+    """
+    coverage = persist_table(timeseries.daily_coverage(transactions), run_folder(transactions.sparkSession, "coverage"))
     active = economics.active_subscriptions(economics.subscription_value(transactions), cutoff)
     activity = timeseries.cohort_activity(timeseries.customer_cohorts(transactions),
                                           timeseries.active_months(coverage))

@@ -46,7 +46,8 @@ class Workload:
     def stored(self) -> Workload:
         """This workload with clean transactions, customers and features written once and read from there."""
         folder = run_folder(self.spark, "workload")
-        for name in ("transactions", "customers", "features"):
+        self.transactions = jobs.store_clean_transactions(self.raw.transactions, os.path.join(folder, "transactions"))
+        for name in ("customers", "features"):
             self.__dict__[name] = persist_table(getattr(self, name), os.path.join(folder, name))
         return self
 
@@ -279,12 +280,16 @@ def _seeded_history(spark, data_dir, job):
     return path
 
 
-def compute_metrics_snapshot(spark, data_dir):
-    w = Workload(spark, data_dir)
-    path = _seeded_history(spark, data_dir, "snapshot")
+def _with_snapshot(w: Workload) -> DataFrame:
+    """The snapshot history with the metrics at the cutoff."""
+    path = _seeded_history(w.spark, w.data_dir, "snapshot")
     return jobs.compute_metrics_snapshot(w.customers, w.transactions, path, w.cutoff, w.run_at)
 
 
+def compute_metrics_snapshot(spark, data_dir):
+    return _with_snapshot(Workload(spark, data_dir))
+
+
 def snapshot_history_backfill(spark, data_dir):
     w = Workload(spark, data_dir)
     path = _seeded_history(spark, data_dir, "backfill")
@@ -503,7 +508,7 @@ def backtest_churn_model(spark, data_dir):
 def refresh_churn_dashboard(spark, data_dir):
     """Retrain, score and publish all marts; one row per risk band of what was published."""
     w = Workload(spark, data_dir).stored()
-    history = compute_metrics_snapshot(spark, data_dir)
+    history = _with_snapshot(w)
     return model_jobs.refresh_dashboard(w.customers, w.transactions, w.features, history, w.cutoff, w.run_at,
                                         run_folder(spark, "refresh"), run_folder(spark, "dashboard"))
 
@@ -578,7 +583,7 @@ def latest_metrics(spark, data_dir):
 def publish_standin_marts(spark, data_dir, folder):
     """Write all marts, with the stand-in score, as CSV folders; returns the rows of each."""
     w = Workload(spark, data_dir).stored()
-    history = compute_metrics_snapshot(spark, data_dir)
+    history = _with_snapshot(w)
     by_name = jobs.reporting_marts(w.customers, w.transactions, w.features, w.scores, history, w.cutoff)
     return jobs.export_bi_marts(by_name, folder)
 
