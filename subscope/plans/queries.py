@@ -494,9 +494,9 @@ def auto_renew_conversion(spark, data_dir):
 
 def monitor_feature_drift(spark, data_dir):
     """How far every model input has moved since the month that the model was trained on."""
-    w = Workload(spark, data_dir)
+    w = Workload(spark, data_dir).stored()
     later = features.customer_features(w.customers, w.transactions, NEXT_CUTOFF)
-    return drift.feature_drift(w.stored_features, persist_table(later, os.path.join(run_folder(spark, "features"), "next_month")))
+    return drift.feature_drift(w.features, persist_table(later, os.path.join(run_folder(spark, "features"), "next_month")))
 
 
 def backtest_churn_model(spark, data_dir):
