@@ -41,6 +41,14 @@ def test_forest_keeps_the_node_of_every_row_between_levels(fitted):
     assert fitted.forest.getCacheNodeIds() and fitted.forest.getMaxMemoryInMB() == model.NODE_STATISTICS_MB
 
 
+def test_fit_rows_are_worked_out_once(workload, monkeypatch):
+    seen, fit = [], model.fit_forest
+    monkeypatch.setattr(model, "fit_forest", lambda rows, *settings: seen.append(rows) or fit(rows, *settings))
+    model.fit_churn_model(workload.frame, workload.split, num_trees=2, max_depth=2)
+    assert "Exchange" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert seen[0].count() == workload.split.where("split = 'fit'").count()
+
+
 def test_rescoring_marks_newly_risky_customers(spark, workload, fitted):
     folder = os.path.join(run_folder(spark, "test_model"), "model")
     save_model(spark, fitted, folder)

@@ -51,6 +51,9 @@ def test_training_writes_scores_and_reports(spark, workload):
     assert 0 < len(importance) <= 15 and sorted(r.importance for r in importance)[::-1] == \
         [r.importance for r in sorted(importance, key=lambda r: r.rank)]
     assert len(read("scores")) == workload.features.count()
+    forest = {r.msno: r.forest_prob for r in read("forest_scores")}
+    ordered = sorted((forest[r.msno], r.churn_prob) for r in read("scores"))
+    assert len(forest) == len(ordered) and all(a[1] <= b[1] for a, b in zip(ordered, ordered[1:]))
     bands = marts.revenue_at_risk(run.scores, workload.active).collect()
     assert sum(r.active_customers for r in bands) == workload.active.count()
     table = marts.calibration_table(run.test_scores).collect()
